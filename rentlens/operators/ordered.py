@@ -122,27 +122,36 @@ def cumulative_sum(
     order: Sequence[str],
     alias: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``alias``: the running sum of ``value`` over the global order ``order``.
+    """Add ``alias``: the running sum of ``value`` in ``order``, per group of ``keys``.
 
-    The sum includes the current row. ``order`` must be a unique ordering whose
-    first column is integral.
+    The sum includes the current row. ``order`` must be unique within a group
+    and its first column integral. With no ``keys`` the sum runs over the whole
+    table; NULL keys form one group.
     """
+    keys = list(keys)
     buckets = plan_buckets(df, order[0], rows_per_bucket)
     with_b = df.withColumn(_BUCKET, buckets.expr()).withColumn("_v", value)
-    inside = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(
+    inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = with_b.withColumn("_run", F.sum("_v").over(inside))
-    totals = with_b.groupBy(_BUCKET).agg(F.sum("_v").alias("_total"))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = with_b.groupBy(*keys, _BUCKET).agg(F.sum("_v").alias("_total"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        _BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
+        *keys, _BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
     )
-    joined = _join_summary(running, offsets, [_BUCKET], buckets.n_buckets)
+    if keys:
+        cond = [running[k].eqNullSafe(offsets[k]) for k in keys] + [
+            running[_BUCKET] == offsets[_BUCKET]
+        ]
+        joined = running.join(offsets, on=cond, how="left")
+    else:
+        joined = _join_summary(running, offsets, [_BUCKET], buckets.n_buckets)
     return joined.select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_offset") + F.col("_run")).alias(alias),
+        *[running[c] for c in df.columns],
+        (offsets["_offset"] + running["_run"]).alias(alias),
     )
 
 
@@ -181,38 +190,77 @@ def running_max_before(
     )
 
 
-def previous_in_group(
+def neighbour_in_group(
     df: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str] | str,
     values: Sequence[str],
     alias: str = "prev",
+    following: bool = False,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Add ``alias``: a struct of ``values`` from the previous row of the same key.
+    """Add ``alias``: a struct of ``values`` from the adjacent row of the same key.
+
+    The previous row (or, with ``following``, the next one) in ``order``
+    among rows with equal ``keys`` (NULL keys form one group; no keys means
+    the whole table); NULL at the key's first (last) row. ``order`` is unique
+    within a key and its first column is integral.
 
-    The previous row is the one with the next smaller ``order`` (unique and
-    integral) among rows with equal ``keys`` (NULL keys form one group); NULL
-    for a key's first row. A key holding a third of all rows is still split
-    over many tasks: the in-bucket lag runs per (key, bucket), and only the
-    last row of each (key, bucket) crosses to the next bucket.
+    A key holding a third of all rows is still spread over many tasks: the
+    in-bucket lag or lead runs per (key, bucket), and only the edge row of
+    each (key, bucket) crosses to the neighbouring bucket.
     """
-    buckets = plan_buckets(df, order, rows_per_bucket)
+    keys = list(keys)
+    order = [order] if isinstance(order, str) else list(order)
+    buckets = plan_buckets(df, order[0], rows_per_bucket)
     payload = F.struct(*[F.col(c) for c in values])
+    ordering = F.struct(*[F.col(c) for c in order])
     with_b = df.withColumn(_BUCKET, buckets.expr())
-    inside = Window.partitionBy(*keys, _BUCKET).orderBy(order)
-    lagged = with_b.withColumn("_lag", F.lag(payload).over(inside))
-    lasts = with_b.groupBy(*keys, _BUCKET).agg(F.max_by(payload, F.col(order)).alias("_last"))
+    inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    step = F.lead(payload).over(inside) if following else F.lag(payload).over(inside)
+    stepped = with_b.withColumn("_step", step)
+    edge_agg = F.min_by(payload, ordering) if following else F.max_by(payload, ordering)
+    edges = with_b.groupBy(*keys, _BUCKET).agg(edge_agg.alias("_edge"))
     by_key = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carry = lasts.select(*keys, _BUCKET, F.lag("_last").over(by_key).alias("_carry"))
-    cond = [lagged[k].eqNullSafe(carry[k]) for k in keys] + [lagged[_BUCKET] == carry[_BUCKET]]
-    joined = lagged.join(carry, on=cond, how="left")
+    carried = F.lead("_edge").over(by_key) if following else F.lag("_edge").over(by_key)
+    carry = edges.select(*keys, _BUCKET, carried.alias("_carry"))
+    if keys:
+        cond = [stepped[k].eqNullSafe(carry[k]) for k in keys] + [
+            stepped[_BUCKET] == carry[_BUCKET]
+        ]
+        joined = stepped.join(carry, on=cond, how="left")
+    else:
+        joined = _join_summary(stepped, carry, [_BUCKET], buckets.n_buckets)
     return joined.select(
-        *[lagged[c] for c in df.columns],
-        F.coalesce(lagged["_lag"], carry["_carry"]).alias(alias),
+        *[stepped[c] for c in df.columns],
+        F.coalesce(stepped["_step"], carry["_carry"]).alias(alias),
     )
 
 
+def previous_in_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] | str,
+    values: Sequence[str],
+    alias: str = "prev",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """The previous row's ``values`` per key; see :func:`neighbour_in_group`."""
+    return neighbour_in_group(df, keys, order, values, alias, False, rows_per_bucket)
+
+
+def next_in_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] | str,
+    values: Sequence[str],
+    alias: str = "next",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """The next row's ``values`` per key; see :func:`neighbour_in_group`."""
+    return neighbour_in_group(df, keys, order, values, alias, True, rows_per_bucket)
+
+
 def ranked_key(
     df: DataFrame, order: Sequence[str], prefix: str, start: int, alias: str
 ) -> DataFrame:
