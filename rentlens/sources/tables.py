@@ -126,3 +126,22 @@ class CrawlTables:
     @property
     def store(self) -> DataFrame:
         return read_table(self.spark, self.root, "listing_store")
+
+
+def stream_table(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stored table read as a stream of appended Parquet files.
+
+    ``path`` is the table's folder; a table stored as a single file is read
+    through its parent folder with a file-name filter, since the file
+    stream source watches folders.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isfile(local):
+        reader = reader.option("pathGlobFilter", os.path.basename(local))
+        return reader.parquet(os.path.dirname(local))
+    return reader.parquet(path)
