@@ -102,13 +102,20 @@ def remove_stopwords(tokens: Column | str, stopwords: Sequence[str]) -> Column:
 
 
 def ngrams(tokens: Column | str, n: int) -> Column:
-    """Runs of ``n`` consecutive tokens joined by single spaces; [] if too few tokens."""
+    """Runs of ``n`` consecutive tokens joined by single spaces; [] if too few tokens.
+
+    Built from ``n`` shifted copies of the token array zipped together, so
+    the per-element lambda reads only its own zipped element: the token
+    expression is never re-evaluated once per n-gram, even when Catalyst
+    inlines it.
+    """
     toks = _col(tokens)
-    count = F.size(toks) - n + 1
-    grams = F.transform(
-        F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(toks, i, n), " ")
+    size = F.size(toks)
+    zipped = F.arrays_zip(*[F.slice(toks, j + 1, size).alias(f"t{j}") for j in range(n)])
+    grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"t{j}"] for j in range(n)]))
+    return F.when(size >= n, F.slice(grams, 1, size - n + 1)).otherwise(
+        F.array().cast("array<string>")
     )
-    return F.when(F.size(toks) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
 def match_keywords(tokens: Column | str, keywords: Sequence[str], n: int = 3) -> Column:

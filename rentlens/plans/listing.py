@@ -25,6 +25,7 @@ from rentlens import vocab
 from rentlens.functions import text as tx
 from rentlens.operators.latest import latest_per_key, upsert_latest
 from rentlens.operators.ordered import dense_sequence, forward_fill, ranked_key
+from rentlens.session import shared_dir
 from rentlens.sources.tables import CrawlTables
 
 HOUSE_KEYS = [
@@ -83,13 +84,17 @@ def feed_latest(items: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean(snap: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def clean(snap: DataFrame, rows_per_bucket: int | None = None, materialize: bool = True) -> DataFrame:
     """The cleaning chain over a store snapshot.
 
     Order matters: the street falls back to the address before anything is
     filtered; rows without district, ward or poster are dropped before the
     room counts are filled from earlier listings; administrative words are
     stripped before the street is title-cased.
+
+    With ``materialize`` the parsed rows are checkpointed (to the session's
+    shared checkpoint folder) before the fill, whose bucket planning and fill
+    passes then read that copy instead of re-running the merge.
     """
     parsed = snap.select(
         F.col("Posting_id").alias("post_id"),
@@ -131,6 +136,9 @@ def clean(snap: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
         "content",
         "first_seq",
     )
+    if materialize:
+        shared_dir(typed.sparkSession)
+        typed = typed.checkpoint()
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     filled = forward_fill(typed, ["num_bedrooms", "num_toilets"], LISTING_ORDER, **kwargs)
     return filled.select(
@@ -299,7 +307,8 @@ class ListingModel:
 
     @property
     def listings(self) -> DataFrame:
-        return self._get("listings", lambda: clean(self.snapshot))
+        # Checkpointed once: every table of the model reads this copy.
+        return self._get("listings", lambda: clean(self.snapshot).checkpoint())
 
     @property
     def house(self) -> DataFrame:
