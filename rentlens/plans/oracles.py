@@ -38,6 +38,22 @@ DEPENDS = {
         "tag_listing_amenities",
         "amenity_table",
     ],
+    "distinct_items": [],
+    "count_loaded_items": [],
+    "forward_fill_rooms": ["distinct_items"],
+    "states": ["distinct_items"],
+    "merge_action_counts": ["distinct_items", "states"],
+    "listing_field_changes": ["distinct_items", "states"],
+    "price_change_history": ["distinct_items", "states"],
+    "listing_versions_history": ["distinct_items", "states"],
+    "recrawl_frequency": ["distinct_items"],
+    "late_arrivals": ["distinct_items"],
+    "crawl_runs": ["distinct_items"],
+    "daily_new_postings": [],
+    "stale_listings": ["store_snapshot"],
+    "field_null_profile": ["distinct_items"],
+    "quarantine_bad_items": ["distinct_items"],
+    "select_index_pages": [],
     "amenity_mention_counts": [
         "clean_listings",
         "house_table",

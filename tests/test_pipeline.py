@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentlens import vocab
 from rentlens.operators.latest import upsert_latest
-from rentlens.plans import listing, oracles, publish
+from rentlens.plans import crawl, feed, listing, oracles, publish
 from rentlens.sources.tables import read_table
 from rentlens.streaming.store import current_snapshot, run_store_stream
 
@@ -43,6 +43,23 @@ CASES = [
     ("amenity_mention_counts", "amenity_mention_counts"),
 ]
 
+FEED_CASES = [
+    (feed.merge_action_counts, "merge_action_counts"),
+    (feed.listing_field_changes, "listing_field_changes"),
+    (feed.price_change_history, "price_change_history"),
+    (feed.listing_versions_history, "listing_versions_history"),
+    (feed.recrawl_frequency, "recrawl_frequency"),
+    (feed.late_arrivals, "late_arrivals"),
+    (feed.crawl_runs, "crawl_runs"),
+    (feed.daily_new_postings, "daily_new_postings"),
+    (feed.stale_listings, "stale_listings"),
+    (feed.field_null_profile, "field_null_profile"),
+    (listing.forward_fill_rooms, "forward_fill_rooms"),
+    (listing.latest_listing_per_post, "feed_latest"),
+    (listing.count_loaded_items, "count_loaded_items"),
+    (crawl.select_index_pages, "select_index_pages"),
+]
+
 
 @pytest.mark.parametrize("job,sql", CASES)
 def test_matches_reference_sql(spark, sf001, job, sql):
@@ -51,6 +68,13 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert got == want
 
 
+@pytest.mark.parametrize("job,sql", FEED_CASES)
+def test_feed_jobs_match_reference_sql(spark, sf001, job, sql):
+    got = Counter(tuple(_norm(x) for x in r) for r in job(spark, sf001).collect())
+    want = Counter(tuple(_norm(x) for x in r) for r in _duck(sf001, oracles.oracle(sql)))
+    assert got == want
+
+
 def test_upsert_example_and_idempotence(spark):
     fields = list(vocab.RAW_FIELDS)
     cols = ", ".join(f"{f} {'array<string>' if f == 'Describe' else 'string'}" for f in fields)
