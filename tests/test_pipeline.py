@@ -1,5 +1,6 @@
 """The listing pipeline against reference SQL, plus merge and stream invariants."""
 
+import datetime
 import math
 import os
 from collections import Counter
@@ -18,6 +19,10 @@ TABLES = ["listing_items", "listing_store", "detail_pages", "index_pages", "seen
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
@@ -27,6 +32,7 @@ def _norm(v):
 
 def _duck(root, sql):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t)}.parquet')")
     return con.sql(sql).fetchall()
