@@ -14,6 +14,14 @@ import os
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
+_CORE = ["clean_listings", "house_table", "post_table"]
+_TAGGED = _CORE + [
+    "description_trigrams",
+    "tag_listing_amenities",
+    "amenity_table",
+    "post_amenity_table",
+]
+
 # Which other results each statement reads, in build order.
 DEPENDS = {
     "store_snapshot": [],
@@ -54,6 +62,22 @@ DEPENDS = {
     "field_null_profile": ["distinct_items"],
     "quarantine_bad_items": ["distinct_items"],
     "select_index_pages": [],
+    "expired_postings": [],
+    "rent_stats_by_district": ["clean_listings"],
+    "rent_by_district_bedrooms": ["clean_listings"],
+    "price_per_m2_by_ward": ["clean_listings"],
+    "monthly_new_listings": ["clean_listings"],
+    "rent_outliers": ["clean_listings", "rent_stats_by_district"],
+    "street_spelling_variants": ["store_snapshot"],
+    "listings_by_type": _CORE,
+    "poster_activity": _CORE,
+    "top_viewed_per_district": _CORE,
+    "posts_per_house": _CORE,
+    "duplicate_posts_same_house": _CORE,
+    "top_description_trigrams": _CORE + ["description_trigrams"],
+    "amenity_cooccurrence": _TAGGED,
+    "amenity_counts_by_district": _TAGGED,
+    "not_null_report": _TAGGED,
     "amenity_mention_counts": [
         "clean_listings",
         "house_table",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentlens import vocab
 from rentlens.operators.latest import upsert_latest
-from rentlens.plans import crawl, feed, listing, oracles, publish
+from rentlens.plans import crawl, feed, listing, market, oracles, publish, similarity
 from rentlens.sources.tables import read_table
 from rentlens.streaming.store import current_snapshot, run_store_stream
 
@@ -64,6 +64,22 @@ FEED_CASES = [
     (listing.latest_listing_per_post, "feed_latest"),
     (listing.count_loaded_items, "count_loaded_items"),
     (crawl.select_index_pages, "select_index_pages"),
+    (market.rent_stats_by_district, "rent_stats_by_district"),
+    (market.rent_by_district_bedrooms, "rent_by_district_bedrooms"),
+    (market.price_per_m2_by_ward, "price_per_m2_by_ward"),
+    (market.listings_by_type, "listings_by_type"),
+    (market.poster_activity, "poster_activity"),
+    (market.top_viewed_per_district, "top_viewed_per_district"),
+    (market.posts_per_house, "posts_per_house"),
+    (market.monthly_new_listings, "monthly_new_listings"),
+    (market.duplicate_posts_same_house, "duplicate_posts_same_house"),
+    (market.amenity_cooccurrence, "amenity_cooccurrence"),
+    (market.amenity_counts_by_district, "amenity_counts_by_district"),
+    (similarity.top_description_trigrams, "top_description_trigrams"),
+    (market.rent_outliers, "rent_outliers"),
+    (market.street_spelling_variants, "street_spelling_variants"),
+    (crawl.expired_postings, "expired_postings"),
+    (publish.not_null_report, "not_null_report"),
 ]
 
 
