@@ -164,3 +164,20 @@ def test_stream_store_equals_batch_across_batches_and_restart(spark, sf0001, scr
             assert doc_id == known[pid]
         else:
             assert doc_id not in stored_ids
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, sf0001, scratch):
+    from rentlens.plans import incremental
+
+    store = read_table(spark, sf0001, "listing_store")
+    items = read_table(spark, sf0001, "listing_items")
+    prev_tags = incremental.post_tags(listing.ListingModel(spark, store).post)
+    inc_target = os.path.join(scratch, "inc")
+    incremental.incremental_refresh(spark, store, prev_tags, items, inc_target, os.path.join(scratch, "inc_stage"))
+    full_target = os.path.join(scratch, "full")
+    publish.refresh(spark, listing.merge_store(store, items), full_target, os.path.join(scratch, "full_stage"))
+    for table in publish.TABLE_ORDER:
+        a = spark.read.parquet(os.path.join(inc_target, table))
+        b = spark.read.parquet(os.path.join(full_target, table))
+        assert a.count() == b.count(), table
+        assert a.exceptAll(b).count() == 0, table
