@@ -118,26 +118,37 @@ def ngrams(tokens: Column | str, n: int) -> Column:
     )
 
 
-def match_keywords(tokens: Column | str, keywords: Sequence[str], n: int = 3) -> Column:
-    """Keywords found, ignoring case, as a substring of some ``n``-gram of ``tokens``.
-
-    Tokens hold no split characters, so a keyword with ``s`` spaces spans
-    ``s + 1`` consecutive tokens. When there are at least ``n`` tokens, every
-    run of at most ``n`` tokens lies inside some n-gram, so a keyword of at
-    most ``n`` words occurs in an n-gram exactly when it occurs in the whole
-    space-joined token list; longer keywords never match. That avoids
-    building the n-grams at all. The result holds each keyword once, sorted
-    in UTF-8 byte order (code-point order, which Python's ``sorted`` gives).
-
-    The test per keyword is an unrolled ``when`` rather than a lambda, so
-    the joined string is computed once per row and shared by all keywords.
+def keyword_hits(joined: Column | str, n_tokens: Column | str, keywords: Sequence[str], n: int = 3) -> Column:
+    """Keywords that occur, ignoring case, in some ``n``-gram of a token list.
+
+    ``joined`` is the token list joined by single spaces and ``n_tokens`` its
+    length. Tokens hold no split characters, so a keyword with ``s`` spaces
+    spans ``s + 1`` consecutive tokens. When there are at least ``n`` tokens,
+    every run of at most ``n`` tokens lies inside some n-gram, so a keyword
+    of at most ``n`` words occurs in an n-gram exactly when it occurs in the
+    joined list; longer keywords never match. That avoids building the
+    n-grams at all. The result holds each keyword once, sorted in UTF-8 byte
+    order (code-point order, which Python's ``sorted`` gives).
+
+    One ``instr`` per keyword, no lambda: the expression compiles with
+    whole-stage code generation.
     """
     usable = sorted({k for k in keywords if k.count(" ") < n})
+    empty = F.array().cast("array<string>")
     if not usable:
-        return F.array().cast("array<string>")
+        return empty
+    j = _col(joined)
+    hits = F.array(*[F.when(F.instr(j, k.lower()) > 0, F.lit(k)) for k in usable])
+    found = F.array_except(hits, F.array(F.lit(None).cast("string")))
+    return F.when(_col(n_tokens) >= n, found).otherwise(empty)
+
+
+def match_keywords(tokens: Column | str, keywords: Sequence[str], n: int = 3) -> Column:
+    """:func:`keyword_hits` straight from a token array.
+
+    For large inputs stage ``array_join(tokens, ' ')`` and ``size(tokens)``
+    in a projection of their own and call :func:`keyword_hits`, so that the
+    joined string is built once per row.
+    """
     toks = _col(tokens)
-    joined = F.array_join(toks, " ")
-    hits = [F.when(F.instr(joined, k.lower()) > 0, F.lit(k)) for k in usable]
-    return F.when(F.size(toks) >= n, F.array_compact(F.array(*hits))).otherwise(
-        F.array().cast("array<string>")
-    )
+    return keyword_hits(F.array_join(toks, " "), F.size(toks), keywords, n)

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*"
 # Characters that stay as they are when a URL is percent-encoded: RFC 3986
 # unreserved and reserved characters, plus '%' so existing escapes survive.
-_URL_SAFE_CHAR = "^[A-Za-z0-9\\-._~!$&'()*+,;=:@/?\\[\\]%]$"
+_URL_SAFE_CLASS = "[A-Za-z0-9\\-._~!$&'()*+,;=:@/?\\[\\]%]"
+_URL_SAFE_CHAR = "^" + _URL_SAFE_CLASS + "$"
+# Text made only of safe characters whose escapes already use upper-case hex.
+_ALREADY_SAFE = "^(?:[A-Za-z0-9\\-._~!$&'()*+,;=:@/?\\[\\]]|%[0-9A-F]{2})*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -64,9 +67,12 @@ def percent_encode(text: Column | str) -> Column:
     """Percent-encode (as UTF-8) every character that is not URL-safe.
 
     Spaces, non-ASCII and other unsafe characters become ``%XX`` escapes;
-    existing escapes are kept, and their hex digits upper-cased.
+    existing escapes are kept, and their hex digits upper-cased. Text that
+    needs no change (the common case for stored URLs) is returned as it is
+    after one pattern test, without the per-character pass.
     """
-    chars = F.regexp_extract_all(_col(text), F.lit("(?s)."), 0)
+    t = _col(text)
+    chars = F.regexp_extract_all(t, F.lit("(?s)."), 0)
     encoded = F.array_join(
         F.transform(
             chars,
@@ -84,7 +90,7 @@ def percent_encode(text: Column | str) -> Column:
             F.concat(F.upper(F.substring(p, 1, 2)), F.substring(p, 3, 1 << 30)),
         ).otherwise(p),
     )
-    return F.array_join(upper_escapes, "%")
+    return F.when(t.rlike(_ALREADY_SAFE), t).otherwise(F.array_join(upper_escapes, "%"))
 
 
 def sort_query(query: Column | str) -> Column:
@@ -122,3 +128,33 @@ def canonical_url(url: Column | str) -> Column:
     return F.when(
         u.rlike(pattern), F.concat(scheme, F.lit("://"), authority, path, with_query)
     )
+
+
+def with_canonical_url(df, url: str, alias: str):
+    """``df`` plus ``alias``, the :func:`canonical_url` of column ``url``.
+
+    The same result as :func:`canonical_url`, computed in stages whose
+    outputs the next stage reads several times, so each regular expression
+    runs once per row instead of once per use.
+    """
+    pattern = "^(" + _SCHEME + ")://([^/?]*)([^?]*)(?:\\?(.*))?$"
+    cols = [c for c in df.columns if c != alias]
+    s1 = df.withColumn("_u", strip_fragment(url))
+    s2 = s1.select(
+        *cols,
+        F.col("_u").rlike(pattern).alias("_ok"),
+        F.lower(F.regexp_extract("_u", pattern, 1)).alias("_scheme"),
+        F.lower(F.regexp_extract("_u", pattern, 2)).alias("_auth"),
+        F.regexp_extract("_u", pattern, 3).alias("_path"),
+        F.regexp_extract("_u", pattern, 4).alias("_query"),
+    )
+    s3 = s2.select(
+        *cols, "_ok", "_scheme", "_auth",
+        percent_encode("_path").alias("_path"),
+        percent_encode("_query").alias("_query"),
+    )
+    with_query = F.when(F.col("_query") != "", F.concat(F.lit("?"), sort_query("_query"))).otherwise(F.lit(""))
+    canon = F.when(
+        F.col("_ok"), F.concat("_scheme", F.lit("://"), "_auth", "_path", with_query)
+    )
+    return s3.select(*cols, canon.alias(alias))

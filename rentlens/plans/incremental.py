@@ -47,7 +47,8 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def post_tags(post: DataFrame, lexicon=vocab.AMENITY_LEXICON) -> DataFrame:
     """(post_id, amenity_name) for each tagged post with a post id."""
     tags = L.amenity_tags(post, lexicon).filter(F.col("post_id").isNotNull())
-    return tags.select("post_id", F.explode("amenities").alias("amenity_name"))
+    pairs = tags.select("post_id", F.explode_outer("amenities").alias("amenity_name"))
+    return pairs.filter(F.col("amenity_name").isNotNull())
 
 
 def incremental_refresh(

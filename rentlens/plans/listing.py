@@ -251,13 +251,20 @@ def amenity_tags(
     lexicon: Mapping[str, Sequence[str]] = vocab.AMENITY_LEXICON,
     stopwords: Sequence[str] = vocab.STOP_WORDS,
     n: int = 3,
+    id_col: str = "post_id",
+    text_col: str = "content",
 ) -> DataFrame:
-    """Per post: the lexicon keywords its description n-grams mention, sorted."""
+    """Per post: the lexicon keywords its description n-grams mention, sorted.
+
+    Three projections: tokens; their joined text and count; the keyword
+    tests. Each stage's output is read several times by the next, so
+    Catalyst keeps the stages apart and the tokens and the joined text are
+    built once per row.
+    """
     keywords = [k for names in lexicon.values() for k in names]
-    toks = post.select(
-        "post_id", tx.remove_stopwords(tx.tokenize("content"), stopwords).alias("tokens")
-    )
-    return toks.select("post_id", tx.match_keywords("tokens", keywords, n).alias("amenities"))
+    toks = post.select(id_col, tx.remove_stopwords(tx.tokenize(text_col), stopwords).alias("_tokens"))
+    joined = toks.select(id_col, F.array_join("_tokens", " ").alias("_joined"), F.size("_tokens").alias("_n"))
+    return joined.select(id_col, tx.keyword_hits("_joined", "_n", keywords, n).alias("amenities"))
 
 
 def post_amenity_bridge(tags: DataFrame, amenity: DataFrame, lexicon_size: int) -> DataFrame:
@@ -266,9 +273,12 @@ def post_amenity_bridge(tags: DataFrame, amenity: DataFrame, lexicon_size: int)
     The amenity table is the lexicon, whose size is known before the join,
     so it is broadcast only under that bound.
     """
+    # explode_outer plus an explicit filter: a plain explode would make
+    # Catalyst push a size test on the tags below the projection that
+    # computes them, evaluating the tagging twice.
     pairs = tags.filter(F.col("post_id").isNotNull()).select(
-        "post_id", F.explode("amenities").alias("amenity_name")
-    )
+        "post_id", F.explode_outer("amenities").alias("amenity_name")
+    ).filter(F.col("amenity_name").isNotNull())
     am = amenity.select("amenity_name", "amenity_id")
     if lexicon_size <= 10_000:
         am = F.broadcast(am)

@@ -187,10 +187,9 @@ def duplicate_posts_same_house(spark: SparkSession, root: str) -> DataFrame:
 def _listing_tags(m: L.ListingModel) -> DataFrame:
     """Each listing's (city, district, post_id) with its amenity tags."""
     lst = m.listings.select(*DISTRICT, "post_id", tx.join_text("content").alias("content"))
-    keywords = [k for names in m.lexicon.values() for k in names]
-    toks = tx.remove_stopwords(tx.tokenize("content"), vocab.STOP_WORDS)
-    staged = lst.select(*DISTRICT, "post_id", toks.alias("tokens"))
-    return staged.select(*DISTRICT, "post_id", tx.match_keywords("tokens", keywords, 3).alias("amenities"))
+    keyed = lst.select(F.struct(*DISTRICT, "post_id").alias("_key"), "content")
+    tags = L.amenity_tags(keyed, m.lexicon, id_col="_key")
+    return tags.select(*[F.col(f"_key.{c}").alias(c) for c in (*DISTRICT, "post_id")], "amenities")
 
 
 def amenity_counts_by_district(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +197,9 @@ def amenity_counts_by_district(spark: SparkSession, root: str) -> DataFrame:
     m = L.model(spark, root)
     tagged = _listing_tags(m).filter(F.col("post_id").isNotNull())
     totals = tagged.groupBy(*DISTRICT).agg(F.count("*").alias("n_district_posts"))
-    per = tagged.select(*DISTRICT, "post_id", F.explode("amenities").alias("amenity_name"))
+    per = tagged.select(*DISTRICT, "post_id", F.explode_outer("amenities").alias("amenity_name")).filter(
+        F.col("amenity_name").isNotNull()
+    )
     counts = per.groupBy(*DISTRICT, "amenity_name").agg(F.count_distinct("post_id").alias("n_posts"))
     joined = _null_safe_join(counts, totals, DISTRICT)
     return joined.select(

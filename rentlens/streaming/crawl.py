@@ -77,7 +77,8 @@ def run_new_links(
 ) -> str:
     """Stream index pages into never-seen canonical links under ``<out>/queue``."""
     queue_dir = os.path.join(out, "queue")
-    seen_canon = seen.select(U.canonical_url("url").alias("link")).filter(F.col("link").isNotNull())
+    seen_canon = U.with_canonical_url(seen.select("url"), "url", "link").select("link")
+    seen_canon = seen_canon.filter(F.col("link").isNotNull())
 
     def body(batch: DataFrame, batch_id: int) -> None:
         emitted = _earlier_batches(spark, queue_dir, batch_id)

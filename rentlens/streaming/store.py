@@ -98,19 +98,16 @@ def row_tags(rows: DataFrame, lexicon=vocab.AMENITY_LEXICON) -> DataFrame:
     description must mention the keyword. So counts can be maintained by
     adding the tags of new rows and removing those of the rows they replace.
     """
-    keywords = [k for names in lexicon.values() for k in names]
     kept = rows.filter(
         F.col("District").isNotNull()
         & F.col("Ward").isNotNull()
         & F.col("poster").isNotNull()
         & F.col("Posting_id").isNotNull()
     )
-    toks = kept.select(
-        "Posting_id",
-        tx.remove_stopwords(tx.tokenize(tx.join_text("Describe")), vocab.STOP_WORDS).alias("tokens"),
-    )
-    tags = toks.select("Posting_id", tx.match_keywords("tokens", keywords, 3).alias("tags"))
-    return tags.select("Posting_id", F.explode("tags").alias("amenity_name"))
+    text = kept.select("Posting_id", tx.join_text("Describe").alias("content"))
+    tags = L.amenity_tags(text, lexicon, id_col="Posting_id")
+    pairs = tags.select("Posting_id", F.explode_outer("amenities").alias("amenity_name"))
+    return pairs.filter(F.col("amenity_name").isNotNull())
 
 
 def counts_from_tags(spark: SparkSession, tags: DataFrame, lexicon=vocab.AMENITY_LEXICON) -> DataFrame:

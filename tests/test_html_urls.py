@@ -78,3 +78,12 @@ def test_canonical_encodes_raw_characters(spark):
     df = spark.createDataFrame([("https://h/căn hộ?b=é&a=1",)], "u string")
     got = df.select(U.canonical_url("u")).first()[0]
     assert got == "https://h/c%C4%83n%20h%E1%BB%99?a=1&b=%C3%A9"
+
+
+def test_staged_canonical_url_agrees(spark):
+    rows = [("http://h/p?b=2&a=1#x",), ("HTTPS://H.Example/c%c4%83n?page=05&ref=idx",),
+            ("https://h/căn hộ?b=é&a=1",), ("not a url",), (None,), ("https://h/?",)]
+    df = spark.createDataFrame(rows, "u string")
+    direct = [r[0] for r in df.select(U.canonical_url("u")).collect()]
+    staged = [r[0] for r in U.with_canonical_url(df, "u", "c").select("c").collect()]
+    assert direct == staged
