@@ -13,7 +13,11 @@ These operators split the order into value buckets instead:
 4. the carried value is joined back and combined with the in-bucket result.
 
 Buckets come from the order values, not from partition ids, so task retries
-and different partition counts give the same answer. The summary has at most
+and different partition counts give the same answer. Any bucket plan gives
+the same result; it only decides how evenly work is spread. A caller that
+chains several operators over one order can plan the buckets once, from a
+cheap column scan, and pass them in, instead of letting each operator run a
+statistics pass over its (possibly expensive) input. The summary has at most
 ``count / rows_per_bucket + 1`` rows per key, a bound known before it is
 built; only a summary of proven small size is broadcast.
 """
@@ -78,6 +82,7 @@ def forward_fill(
     columns: Sequence[str],
     order: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Fill each NULL in ``columns`` with the nearest earlier non-null value.
 
@@ -85,7 +90,7 @@ def forward_fill(
     column must be integral and drives the buckets). Columns are filled
     independently; NULLs before a column's first value stay NULL.
     """
-    buckets = plan_buckets(df, order[0], rows_per_bucket)
+    buckets = buckets or plan_buckets(df, order[0], rows_per_bucket)
     ordering = F.struct(*[F.col(c) for c in order])
     with_b = df.withColumn(_BUCKET, buckets.expr())
     inside = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(
@@ -123,6 +128,7 @@ def cumulative_sum(
     alias: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     keys: Sequence[str] = (),
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add ``alias``: the running sum of ``value`` in ``order``, per group of ``keys``.
 
@@ -131,7 +137,7 @@ def cumulative_sum(
     table; NULL keys form one group.
     """
     keys = list(keys)
-    buckets = plan_buckets(df, order[0], rows_per_bucket)
+    buckets = buckets or plan_buckets(df, order[0], rows_per_bucket)
     with_b = df.withColumn(_BUCKET, buckets.expr()).withColumn("_v", value)
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -161,9 +167,10 @@ def dense_sequence(
     alias: str,
     start: int = 0,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Number the rows ``start, start + 1, ...`` in the unique global order ``order``."""
-    out = cumulative_sum(df, F.lit(1).cast("long"), order, alias, rows_per_bucket)
+    out = cumulative_sum(df, F.lit(1).cast("long"), order, alias, rows_per_bucket, buckets=buckets)
     return out.withColumn(alias, F.col(alias) + F.lit(start - 1))
 
 
@@ -173,9 +180,10 @@ def running_max_before(
     order: Sequence[str],
     alias: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add ``alias``: the greatest ``value`` among rows strictly earlier in ``order``."""
-    buckets = plan_buckets(df, order[0], rows_per_bucket)
+    buckets = buckets or plan_buckets(df, order[0], rows_per_bucket)
     with_b = df.withColumn(_BUCKET, buckets.expr())
     inside = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1
@@ -198,6 +206,7 @@ def neighbour_in_group(
     alias: str = "prev",
     following: bool = False,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add ``alias``: a struct of ``values`` from the adjacent row of the same key.
 
@@ -212,7 +221,7 @@ def neighbour_in_group(
     """
     keys = list(keys)
     order = [order] if isinstance(order, str) else list(order)
-    buckets = plan_buckets(df, order[0], rows_per_bucket)
+    buckets = buckets or plan_buckets(df, order[0], rows_per_bucket)
     payload = F.struct(*[F.col(c) for c in values])
     ordering = F.struct(*[F.col(c) for c in order])
     with_b = df.withColumn(_BUCKET, buckets.expr())
@@ -244,9 +253,10 @@ def previous_in_group(
     values: Sequence[str],
     alias: str = "prev",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The previous row's ``values`` per key; see :func:`neighbour_in_group`."""
-    return neighbour_in_group(df, keys, order, values, alias, False, rows_per_bucket)
+    return neighbour_in_group(df, keys, order, values, alias, False, rows_per_bucket, buckets)
 
 
 def next_in_group(
@@ -256,9 +266,10 @@ def next_in_group(
     values: Sequence[str],
     alias: str = "next",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The next row's ``values`` per key; see :func:`neighbour_in_group`."""
-    return neighbour_in_group(df, keys, order, values, alias, True, rows_per_bucket)
+    return neighbour_in_group(df, keys, order, values, alias, True, rows_per_bucket, buckets)
 
 
 def ranked_key(

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from rentlens import vocab
 from rentlens.functions import text as tx
 from rentlens.operators.ordered import (
+    Buckets,
     cumulative_sum,
     next_in_group,
+    plan_buckets,
     previous_in_group,
     running_max_before,
 )
@@ -63,9 +65,21 @@ def states(store: DataFrame, items: DataFrame) -> DataFrame:
     return s.unionByName(i)
 
 
+def seq_buckets(store: DataFrame, items: DataFrame) -> Buckets:
+    """One bucket plan over crawl_seq, from a scan of that column alone.
+
+    Shared by every order operator of a job, so none of them runs its own
+    statistics pass over the (deduplicated, merged) states.
+    """
+    seqs = store.select("crawl_seq").unionByName(items.select("crawl_seq"))
+    return plan_buckets(seqs, "crawl_seq")
+
+
 def with_previous_state(store: DataFrame, items: DataFrame) -> DataFrame:
     """States with ``prev``: the same posting's state with the next smaller crawl_seq."""
-    return previous_in_group(states(store, items), ["Posting_id"], "crawl_seq", RAW, "prev")
+    return previous_in_group(
+        states(store, items), ["Posting_id"], "crawl_seq", RAW, "prev", buckets=seq_buckets(store, items)
+    )
 
 
 def _tables(spark: SparkSession, root: str) -> CrawlTables:
@@ -106,7 +120,8 @@ def price_change_history(spark: SparkSession, root: str) -> DataFrame:
         "is_item",
         tx.scaled_amount("Rental_price", vocab.PRICE_FACTOR).alias("price"),
     )
-    s = previous_in_group(priced, ["Posting_id"], "crawl_seq", ["price"], "prev")
+    b = seq_buckets(t.listing_store, t.listing_items)
+    s = previous_in_group(priced, ["Posting_id"], "crawl_seq", ["price"], "prev", buckets=b)
     changed = s.filter(F.col("is_item") & F.col("prev").isNotNull())
     changed = changed.filter(~F.col("price").eqNullSafe(F.col("prev.price")))
     return changed.select(
@@ -122,13 +137,14 @@ def listing_versions_history(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history: one row per distinct consecutive state of each posting."""
     t = _tables(spark, root)
     st = states(t.listing_store, t.listing_items).filter(F.col("Posting_id").isNotNull())
-    s = previous_in_group(st, ["Posting_id"], "crawl_seq", RAW, "prev")
+    b = seq_buckets(t.listing_store, t.listing_items)
+    s = previous_in_group(st, ["Posting_id"], "crawl_seq", RAW, "prev", buckets=b)
     starts = s.filter(F.col("prev").isNull() | ~same_state(F.struct(*RAW), F.col("prev")))
     starts = starts.select(*RAW, "crawl_seq")
     numbered = cumulative_sum(
-        starts, F.lit(1).cast("long"), ["crawl_seq"], "version", keys=["Posting_id"]
+        starts, F.lit(1).cast("long"), ["crawl_seq"], "version", keys=["Posting_id"], buckets=b
     )
-    linked = next_in_group(numbered, ["Posting_id"], "crawl_seq", ["crawl_seq"], "next")
+    linked = next_in_group(numbered, ["Posting_id"], "crawl_seq", ["crawl_seq"], "next", buckets=b)
     return linked.select(
         "Posting_id",
         F.col("version").cast("int").alias("version"),
@@ -161,8 +177,10 @@ def recrawl_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Items crawled earlier than some item that arrived before them, and by how much."""
-    items = distinct_items(_tables(spark, root).listing_items).select("crawl_seq", "crawled_at")
-    m = running_max_before(items, "crawled_at", ["crawl_seq"], "_m")
+    raw = _tables(spark, root).listing_items
+    items = distinct_items(raw).select("crawl_seq", "crawled_at")
+    b = plan_buckets(raw.select("crawl_seq"), "crawl_seq")
+    m = running_max_before(items, "crawled_at", ["crawl_seq"], "_m", buckets=b)
     late = m.filter(F.col("crawled_at") < F.col("_m"))
     lag = F.floor((F.unix_micros("_m") - F.unix_micros("crawled_at")) / F.lit(1_000_000)).cast("long")
     return late.select("crawl_seq", "crawled_at", lag.alias("lag_seconds"))
@@ -170,14 +188,16 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_runs(spark: SparkSession, root: str, idle_minutes: int = 30) -> DataFrame:
     """Crawl runs separated by idle gaps: span, items and postings of each."""
-    items = distinct_items(_tables(spark, root).listing_items).select(
+    raw = _tables(spark, root).listing_items
+    items = distinct_items(raw).select(
         "crawl_seq", "crawled_at", "Posting_id", F.unix_micros("crawled_at").alias("_ts")
     )
     order = ["_ts", "crawl_seq"]
-    p = previous_in_group(items, [], order, ["_ts"], "prev")
+    b = plan_buckets(raw.select(F.unix_micros("crawled_at").alias("_ts")), "_ts")
+    p = previous_in_group(items, [], order, ["_ts"], "prev", buckets=b)
     gap = F.col("_ts") - F.col("prev._ts")
     starts = F.when(F.col("prev").isNull() | (gap > idle_minutes * 60_000_000), 1).otherwise(0)
-    numbered = cumulative_sum(p, starts.cast("long"), order, "run_no")
+    numbered = cumulative_sum(p, starts.cast("long"), order, "run_no", buckets=b)
     return numbered.groupBy("run_no").agg(
         F.min("crawled_at").alias("started_at"),
         F.max("crawled_at").alias("ended_at"),
