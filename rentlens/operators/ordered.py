@@ -58,7 +58,10 @@ def plan_buckets(
     """Choose value buckets over the integral column ``column`` of ``df``.
 
     Runs one small global aggregate (min, max, count); nothing but those
-    three numbers reaches the driver.
+    three numbers reaches the driver. There are at least as many buckets as
+    the cluster has cores (when there are that many rows), so a small input
+    still runs in parallel and leaves its output spread for the steps after
+    it; large inputs get one bucket per ``rows_per_bucket`` rows.
     """
     row = df.agg(
         F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")
@@ -66,7 +69,8 @@ def plan_buckets(
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None:
         return Buckets(column, 0, 1, 1)
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(1, math.ceil(n / rows_per_bucket), min(cores, n))
     width = max(1, math.ceil((hi - lo + 1) / n_buckets))
     return Buckets(column, int(lo), int(width), n_buckets)
 

@@ -25,6 +25,7 @@ from rentlens import vocab
 from rentlens.functions import text as tx
 from rentlens.operators.latest import latest_per_key, upsert_latest
 from rentlens.operators.ordered import dense_sequence, forward_fill, ranked_key
+from rentlens.operators.partitioning import spread
 from rentlens.session import shared_dir
 from rentlens.sources.tables import CrawlTables
 
@@ -318,7 +319,7 @@ class ListingModel:
     @property
     def listings(self) -> DataFrame:
         # Checkpointed once: every table of the model reads this copy.
-        return self._get("listings", lambda: clean(self.snapshot).checkpoint())
+        return self._get("listings", lambda: spread(clean(self.snapshot).checkpoint()))
 
     @property
     def house(self) -> DataFrame:
