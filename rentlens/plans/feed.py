@@ -157,7 +157,9 @@ def listing_versions_history(spark: SparkSession, root: str) -> DataFrame:
 
 def recrawl_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per posting: crawl count, first and last crawl time, mean gap in hours."""
-    items = distinct_items(_tables(spark, root).listing_items).filter(F.col("Posting_id").isNotNull())
+    # Copies of an item are identical, so the NULL-id filter can run first
+    # and reach the Parquet scan.
+    items = distinct_items(_tables(spark, root).listing_items.filter(F.col("Posting_id").isNotNull()))
     g = items.groupBy("Posting_id").agg(
         F.count("*").alias("n_crawls"),
         F.min("crawled_at").alias("first_crawled_at"),
