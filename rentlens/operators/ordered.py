@@ -276,6 +276,52 @@ def next_in_group(
     return neighbour_in_group(df, keys, order, values, alias, True, rows_per_bucket, buckets)
 
 
+def number_and_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    number_alias: str,
+    next_alias: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
+) -> DataFrame:
+    """Add the 1-based position of each row within its key, and the next row's ``order``.
+
+    One bucketed pass does both: inside each (key, bucket) a row number and
+    a lead, and per (key, bucket) one summary row (row count, first
+    ``order``) from which the key's earlier buckets give the offset and the
+    following bucket gives the next value at the bucket's edge. ``order`` is
+    unique within a key and integral; NULL keys form one group.
+    """
+    keys = list(keys)
+    buckets = buckets or plan_buckets(df, order, rows_per_bucket)
+    with_b = df.withColumn(_BUCKET, buckets.expr())
+    inside = Window.partitionBy(*keys, _BUCKET).orderBy(order)
+    stepped = with_b.select(
+        "*",
+        F.row_number().over(inside).alias("_rn"),
+        F.lead(order).over(inside).alias("_lead"),
+    )
+    summary = with_b.groupBy(*keys, _BUCKET).agg(
+        F.count("*").alias("_n"), F.min(order).alias("_first")
+    )
+    by_key = Window.partitionBy(*keys).orderBy(_BUCKET)
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *keys,
+        _BUCKET,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(by_key).alias("_next_first"),
+    )
+    cond = [stepped[k].eqNullSafe(carry[k]) for k in keys] + [stepped[_BUCKET] == carry[_BUCKET]]
+    joined = stepped.join(carry, on=cond, how="left")
+    return joined.select(
+        *[stepped[c] for c in df.columns],
+        (carry["_offset"] + stepped["_rn"]).alias(number_alias),
+        F.coalesce(stepped["_lead"], carry["_next_first"]).alias(next_alias),
+    )
+
+
 def ranked_key(
     df: DataFrame, order: Sequence[str], prefix: str, start: int, alias: str
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from rentlens.functions import text as tx
 from rentlens.operators.ordered import (
     Buckets,
     cumulative_sum,
-    next_in_group,
+    number_and_next,
     plan_buckets,
     previous_in_group,
     running_max_before,
@@ -141,16 +141,13 @@ def listing_versions_history(spark: SparkSession, root: str) -> DataFrame:
     s = previous_in_group(st, ["Posting_id"], "crawl_seq", RAW, "prev", buckets=b)
     starts = s.filter(F.col("prev").isNull() | ~same_state(F.struct(*RAW), F.col("prev")))
     starts = starts.select(*RAW, "crawl_seq")
-    numbered = cumulative_sum(
-        starts, F.lit(1).cast("long"), ["crawl_seq"], "version", keys=["Posting_id"], buckets=b
-    )
-    linked = next_in_group(numbered, ["Posting_id"], "crawl_seq", ["crawl_seq"], "next", buckets=b)
+    linked = number_and_next(starts, ["Posting_id"], "crawl_seq", "version", "_next", buckets=b)
     return linked.select(
         "Posting_id",
         F.col("version").cast("int").alias("version"),
         F.col("crawl_seq").alias("valid_from_seq"),
-        F.col("next.crawl_seq").alias("valid_to_seq"),
-        F.col("next").isNull().alias("is_current"),
+        F.col("_next").alias("valid_to_seq"),
+        F.col("_next").isNull().alias("is_current"),
         *[c for c in RAW if c != "Posting_id"],
     )
 

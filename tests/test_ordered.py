@@ -9,6 +9,7 @@ from rentlens.operators.ordered import (
     cumulative_sum,
     dense_sequence,
     forward_fill,
+    number_and_next,
     previous_in_group,
     running_max_before,
 )
@@ -73,3 +74,16 @@ def test_running_max_and_keyed_cumsum(spark):
     for seq, v, k in rows:
         run[k] = run.get(k, 0) + v
         assert got[seq] == run[k]
+
+
+def test_number_and_next_with_hot_key(spark):
+    rng = random.Random(13)
+    rows = [(i * 3, "hot" if rng.random() < 0.5 else rng.choice(["a", None])) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq long, k string")
+    got = {r["seq"]: (r["n"], r["nx"]) for r in number_and_next(df, ["k"], "seq", "n", "nx", rows_per_bucket=11).collect()}
+    by_key = {}
+    for seq, k in rows:
+        by_key.setdefault(k, []).append(seq)
+    for k, seqs in by_key.items():
+        for i, seq in enumerate(seqs):
+            assert got[seq] == (i + 1, seqs[i + 1] if i + 1 < len(seqs) else None)
