@@ -78,6 +78,9 @@ DEPENDS = {
     "amenity_cooccurrence": _TAGGED,
     "amenity_counts_by_district": _TAGGED,
     "not_null_report": _TAGGED,
+    "check_primary_keys": _TAGGED,
+    "check_foreign_keys": _TAGGED,
+    "crawl_volume_by_hour": ["distinct_items"],
     "amenity_mention_counts": [
         "clean_listings",
         "house_table",

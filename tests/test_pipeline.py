@@ -13,6 +13,7 @@ from rentlens import vocab
 from rentlens.operators.latest import upsert_latest
 from rentlens.plans import crawl, feed, listing, market, oracles, publish, similarity
 from rentlens.sources.tables import read_table
+from rentlens.streaming import volume
 from rentlens.streaming.store import current_snapshot, run_store_stream
 
 TABLES = ["listing_items", "listing_store", "detail_pages", "index_pages", "seen_links"]
@@ -47,6 +48,7 @@ CASES = [
     ("tag_listing_amenities", "tag_listing_amenities"),
     ("post_amenity_table", "post_amenity_table"),
     ("amenity_mention_counts", "amenity_mention_counts"),
+    ("post_wide", "post_wide"),
 ]
 
 FEED_CASES = [
@@ -64,6 +66,9 @@ FEED_CASES = [
     (listing.latest_listing_per_post, "feed_latest"),
     (listing.count_loaded_items, "count_loaded_items"),
     (crawl.select_index_pages, "select_index_pages"),
+    (publish.check_primary_keys, "check_primary_keys"),
+    (publish.check_foreign_keys, "check_foreign_keys"),
+    (volume.crawl_volume_by_hour, "crawl_volume_by_hour"),
     (market.rent_stats_by_district, "rent_stats_by_district"),
     (market.rent_by_district_bedrooms, "rent_by_district_bedrooms"),
     (market.price_per_m2_by_ward, "price_per_m2_by_ward"),
