@@ -119,14 +119,6 @@ class CrawlTables:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
-    @property
-    def items(self) -> DataFrame:
-        return read_table(self.spark, self.root, "listing_items")
-
-    @property
-    def store(self) -> DataFrame:
-        return read_table(self.spark, self.root, "listing_store")
-
 
 def stream_table(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None

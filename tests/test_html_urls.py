@@ -1,6 +1,5 @@
 """HTML extraction and URL functions on hand-made pages and links."""
 
-from pyspark.sql import functions as F
 
 from rentlens import vocab
 from rentlens.functions import urls as U

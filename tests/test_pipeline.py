@@ -25,7 +25,7 @@ def _norm(v):
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
