@@ -117,32 +117,38 @@ def counts_from_tags(spark: SparkSession, tags: DataFrame, lexicon=vocab.AMENITY
     )
 
 
-def stream_amenity_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Amenity mention counts republished after every merged micro-batch.
+def run_counts_stream(
+    spark: SparkSession,
+    items_path: str,
+    initial: DataFrame,
+    out: str,
+    files_per_batch: int | None = None,
+    lexicon=vocab.AMENITY_LEXICON,
+) -> DataFrame:
+    """Stream the feed into the store and republish amenity counts after each batch.
 
     Each batch changes only the tags of the postings it touches, so the new
     counts are the previous counts plus the tags of the touched postings'
     new rows minus those of their old rows; untouched postings are never
-    re-tokenised.
+    re-tokenised. Counts are versioned under ``<out>/counts``; returns the
+    latest version.
     """
-    t = CrawlTables(spark, root)
-    out = work_path(spark, "stream-counts")
     snap_base = os.path.join(out, "snapshot")
     counts_base = os.path.join(out, "counts")
-    initial = t.listing_store
 
     def on_batch(batch: DataFrame, batch_id: int, new_path: str) -> None:
         prev_counts = version_before(spark, counts_base, batch_id)
         if prev_counts is None:
-            base_counts = counts_from_tags(spark, row_tags(initial))
+            base_counts = counts_from_tags(spark, row_tags(initial, lexicon), lexicon)
         else:
             base_counts = spark.read.parquet(prev_counts[1])
         prev_snap = _previous(spark, snap_base, batch_id, initial)
         new_snap = spark.read.parquet(new_path)
         keys = batch.select("Posting_id").filter(F.col("Posting_id").isNotNull()).distinct()
-        old = row_tags(prev_snap.join(keys, "Posting_id", "left_semi")).withColumn("d", F.lit(-1))
-        new = row_tags(new_snap.join(keys, "Posting_id", "left_semi")).withColumn("d", F.lit(1))
+        old = row_tags(prev_snap.join(keys, "Posting_id", "left_semi"), lexicon).withColumn("d", F.lit(-1))
+        new = row_tags(new_snap.join(keys, "Posting_id", "left_semi"), lexicon).withColumn("d", F.lit(1))
         delta = old.unionByName(new).groupBy("amenity_name").agg(F.sum("d").alias("_d"))
+        # At most one row per keyword, so the broadcast is bounded by the lexicon.
         updated = base_counts.join(F.broadcast(delta), "amenity_name", "left").select(
             "amenity_id",
             "amenity_name",
@@ -151,8 +157,15 @@ def stream_amenity_counts(spark: SparkSession, root: str) -> DataFrame:
         )
         commit_version(spark, updated, counts_base, batch_id)
 
-    run_store_stream(spark, table_path(root, "listing_items"), initial, out, on_batch=on_batch)
+    run_store_stream(spark, items_path, initial, out, files_per_batch, on_batch=on_batch)
     latest = latest_version(spark, counts_base)
     if latest is None:
-        return counts_from_tags(spark, row_tags(initial))
+        return counts_from_tags(spark, row_tags(initial, lexicon), lexicon)
     return spark.read.parquet(latest[1])
+
+
+def stream_amenity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Amenity mention counts kept current while the feed streams into the store."""
+    t = CrawlTables(spark, root)
+    out = work_path(spark, "stream-counts")
+    return run_counts_stream(spark, table_path(root, "listing_items"), t.listing_store, out)

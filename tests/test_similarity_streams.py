@@ -95,3 +95,60 @@ def test_streamed_extraction_and_links_match_batch(spark, sf001, scratch):
     want = crawl.frontier(crawl.select_pages(index, 1, None), seen)
     assert links.count() == links.distinct().count()
     assert links.exceptAll(want).count() == 0 and want.exceptAll(links).count() == 0
+
+
+def _split_feed(spark, items, folder, parts=3):
+    # The feed arrives as several files, one micro-batch each, in arrival order.
+    bounds = items.approxQuantile("crawl_seq", [i / parts for i in range(1, parts)], 0.0)
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = items
+        if lo is not None:
+            part = part.filter(F.col("crawl_seq") > lo)
+        if hi is not None:
+            part = part.filter(F.col("crawl_seq") <= hi)
+        part.write.mode("append").parquet(folder)
+
+
+def test_streamed_amenity_counts_match_batch(spark, sf0001, scratch):
+    from rentlens.plans import listing as Lst
+    from rentlens.streaming import store as S
+
+    items = read_table(spark, sf0001, "listing_items")
+    store = read_table(spark, sf0001, "listing_store")
+    feed = os.path.join(scratch, "feed")
+    _split_feed(spark, items, feed)
+    streamed = S.run_counts_stream(spark, feed, store, os.path.join(scratch, "counts"), files_per_batch=1)
+    batch = Lst.amenity_counts(Lst.amenity_dimension(spark, Lst.vocab.AMENITY_LEXICON),
+                               Lst.model(spark, sf0001).post_amenity)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_streamed_hourly_volume_matches_batch_rule(spark, sf0001, scratch):
+    from rentlens.plans import feed as Fd
+    from rentlens.streaming import volume as V
+
+    items = read_table(spark, sf0001, "listing_items")
+    folder = os.path.join(scratch, "feed")
+    _split_feed(spark, items, folder)
+    state = V.run_volume(spark, folder, os.path.join(scratch, "vol"), files_per_batch=1)
+    streamed = V.hourly_counts(spark.read.parquet(state))
+    distinct = Fd.distinct_items(items).select("crawl_seq", "crawled_at", "Posting_id").collect()
+    rows = sorted(distinct, key=lambda r: r["crawl_seq"])
+    best, flags = None, []
+    for r in rows:
+        kept = best is None or r["crawled_at"].timestamp() >= best.timestamp() - 6 * 3600
+        flags.append((r["crawled_at"].replace(minute=0, second=0, microsecond=0), r["Posting_id"], kept))
+        best = r["crawled_at"] if best is None or r["crawled_at"] > best else best
+    want = {}
+    for hour, pid, kept in flags:
+        n, posts, dropped = want.get(hour, (0, set(), 0))
+        if kept:
+            n += 1
+            if pid is not None:
+                posts = posts | {pid}
+        else:
+            dropped += 1
+        want[hour] = (n, posts, dropped)
+    got = {r["window_start"]: (r["n_items"], r["n_postings"], r["n_dropped"]) for r in streamed.collect()}
+    assert got == {h: (n, len(p), d) for h, (n, p, d) in want.items()}
