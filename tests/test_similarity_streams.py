@@ -13,7 +13,9 @@ from rentlens.streaming.crawl import run_detail_extract, run_new_links
 
 
 def test_near_duplicates_against_all_pairs(spark, sf001):
-    got = {(r["post_a"], r["post_b"]): r["jaccard"] for r in similarity.near_duplicate_descriptions(spark, sf001).collect()}
+    rows = similarity.near_duplicate_descriptions(spark, sf001).collect()
+    got = {(r["post_a"], r["post_b"]): r["jaccard"] for r in rows}
+    assert len(got) == len(rows) and all(a < b for a, b in got)
     tri = listing.description_tokens(listing.model(spark, sf001).post).collect()
     sets = {r["post_id"]: set(r["trigrams"]) for r in tri if r["post_id"] is not None and len(set(r["trigrams"])) >= 10}
     want_09 = set()
