@@ -290,3 +290,19 @@ def quarantine_bad_items(spark: SparkSession, root: str) -> DataFrame:
     bad.write.mode("overwrite").parquet(os.path.join(out, "quarantined"))
     q = spark.read.parquet(os.path.join(out, "quarantined"))
     return q.select("crawl_seq", "Posting_id", "reasons")
+
+
+def price_drop_alerts(spark: SparkSession, root: str, min_drop: float = 0.2) -> DataFrame:
+    """Postings whose asked rent fell by at least ``min_drop`` since their previous state.
+
+    A watch-list report over the price changes: one row per change where
+    both prices are known and the new price is at most ``1 - min_drop``
+    times the old one, with the fraction of the drop.
+    """
+    changes = price_change_history(spark, root).filter(
+        F.col("old_price").isNotNull() & F.col("new_price").isNotNull() & (F.col("old_price") > 0)
+    )
+    drop = (F.col("old_price") - F.col("new_price")) / F.col("old_price")
+    return changes.select(
+        "Posting_id", "crawl_seq", "crawled_at", "old_price", "new_price", drop.alias("drop_share")
+    ).filter(F.col("drop_share") >= min_drop)

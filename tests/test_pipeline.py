@@ -69,6 +69,7 @@ FEED_CASES = [
     (publish.check_primary_keys, "check_primary_keys"),
     (publish.check_foreign_keys, "check_foreign_keys"),
     (volume.crawl_volume_by_hour, "crawl_volume_by_hour"),
+    (feed.price_drop_alerts, "price_drop_alerts"),
     (market.rent_stats_by_district, "rent_stats_by_district"),
     (market.rent_by_district_bedrooms, "rent_by_district_bedrooms"),
     (market.price_per_m2_by_ward, "price_per_m2_by_ward"),
