@@ -218,13 +218,18 @@ def amenity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     post are bounded too (at most 105 for 15 keywords).
     """
     m = L.model(spark, root)
-    tags = m.tags.filter(F.col("post_id").isNotNull() & (F.size("amenities") >= 2))
-    a = tags.select("post_id", "amenities", F.posexplode("amenities").alias("i", "amenity_a"))
+    # Outer generators and filters on their outputs: a size test on the tags
+    # would be pushed below the projection that computes them and run the
+    # tagging twice.
+    tags = m.tags.filter(F.col("post_id").isNotNull())
+    a = tags.select(
+        "post_id", "amenities", F.posexplode_outer("amenities").alias("i", "amenity_a")
+    ).filter(F.col("amenity_a").isNotNull())
     pairs = a.select(
         "post_id",
         "amenity_a",
-        F.explode(F.slice("amenities", F.col("i") + 2, 1 << 20)).alias("amenity_b"),
-    )
+        F.explode_outer(F.slice("amenities", F.col("i") + 2, 1 << 20)).alias("amenity_b"),
+    ).filter(F.col("amenity_b").isNotNull())
     return pairs.groupBy("amenity_a", "amenity_b").agg(F.count_distinct("post_id").alias("n_posts"))
 
 
