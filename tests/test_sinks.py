@@ -51,3 +51,14 @@ def test_snapshot_versions(spark, scratch):
     v, path = latest_version(spark, base)
     assert v == 1 and spark.read.parquet(path).count() == 5
     assert version_before(spark, base, 1)[0] == 0
+
+
+def test_scan_documents_reads_json_store_with_fixed_schema(spark, sf0001, scratch):
+    from rentlens.sources.tables import STORE_SCHEMA, read_table, scan_documents
+
+    store = read_table(spark, sf0001, "listing_store")
+    path = os.path.join(scratch, "store_json")
+    store.write.mode("overwrite").json(path)
+    back = scan_documents(spark, path, fmt="json", schema=STORE_SCHEMA)
+    assert back.schema == STORE_SCHEMA
+    assert _same(back, store)
