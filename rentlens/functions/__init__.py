@@ -1,0 +1 @@
+"""Column -> Column functions built from Spark built-ins."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators that stay distributed under skew."""

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from rentlens import vocab
 from rentlens.functions import text as tx
 from rentlens.operators.latest import latest_per_key, upsert_latest
-from rentlens.operators.ordered import dense_sequence, forward_fill, ranked_key
+from rentlens.operators.ordered import dense_sequence, forward_fill, plan_buckets, ranked_key
 from rentlens.operators.partitioning import spread
 from rentlens.session import shared_dir
 from rentlens.sources.tables import CrawlTables
@@ -162,7 +162,10 @@ def house_dimension(listings: DataFrame, rows_per_bucket: int | None = None) ->
     )
     first = first.select(*HOUSE_KEYS, F.col("_first.first_seq").alias("_seq"), F.col("_first.post_id").alias("_pid"))
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    ranked = dense_sequence(first, ["_seq", "_pid"], "_rank", start=vocab.HOUSE_ID_START, **kwargs)
+    # A house's first_seq is one of its listings' first_seq values, so the
+    # listings' range gives the bucket plan without aggregating the houses.
+    plan = plan_buckets(listings.select(F.col("first_seq").alias("_seq")), "_seq", **kwargs)
+    ranked = dense_sequence(first, ["_seq", "_pid"], "_rank", start=vocab.HOUSE_ID_START, buckets=plan)
     return ranked.select(
         F.concat(F.lit(vocab.HOUSE_ID_PREFIX), F.col("_rank").cast("string")).alias("house_id"),
         *HOUSE_KEYS,

@@ -1,0 +1 @@
+"""Readers, HTML extraction and writers."""
