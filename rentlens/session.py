@@ -38,3 +38,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     base = shared_dir(spark)
     return os.path.join(base, "rentlens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it (local, HDFS, S3, ...)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

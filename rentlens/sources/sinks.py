@@ -16,7 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from rentlens.session import path_exists
 
 
 def write_table(
@@ -69,26 +70,24 @@ def _log_path(base: str) -> str:
 
 def latest_version(spark: SparkSession, base: str) -> tuple[int, str] | None:
     """(version, folder) of the newest committed version under ``base``, if any."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(base))
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-    except AnalysisException:
+    if not path_exists(spark, _log_path(base)):
         return None
+    log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(base))
+    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
     return None if row is None else (int(row["version"]), row["path"])
 
 
 def version_before(spark: SparkSession, base: str, version: int) -> tuple[int, str] | None:
     """The newest committed version older than ``version``."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(base))
-        row = (
-            log.filter(F.col("version") < version)
-            .orderBy(F.col("version").desc())
-            .select("version", "path")
-            .first()
-        )
-    except AnalysisException:
+    if not path_exists(spark, _log_path(base)):
         return None
+    log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(base))
+    row = (
+        log.filter(F.col("version") < version)
+        .orderBy(F.col("version").desc())
+        .select("version", "path")
+        .first()
+    )
     return None if row is None else (int(row["version"]), row["path"])
 
 

@@ -12,11 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rentlens.functions import urls as U
 from rentlens.plans import crawl as C
-from rentlens.session import work_path
+from rentlens.session import path_exists, work_path
 from rentlens.sources.tables import (
     DETAIL_PAGE_SCHEMA,
     INDEX_PAGE_SCHEMA,
@@ -27,11 +26,9 @@ from rentlens.sources.tables import (
 
 
 def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(folder)
-    except AnalysisException:
+    if not path_exists(spark, folder):
         return None
-    return df.filter(F.col("batch_id") < batch_id)
+    return spark.read.parquet(folder).filter(F.col("batch_id") < batch_id)
 
 
 def _run(spark: SparkSession, stream: DataFrame, body, checkpoint: str) -> None:
@@ -65,11 +62,9 @@ def stream_detail_extract(spark: SparkSession, root: str) -> DataFrame:
     """Items extracted from detail pages read as a stream, appended per batch."""
     out = work_path(spark, "stream-detail")
     items_dir = run_detail_extract(spark, table_path(root, "detail_pages"), out)
-    try:
-        items = spark.read.parquet(items_dir)
-    except AnalysisException:
+    if not path_exists(spark, items_dir):
         return C.pages_to_items(CrawlTables(spark, root).detail_pages.limit(0))
-    return items.drop("batch_id")
+    return spark.read.parquet(items_dir).drop("batch_id")
 
 
 def run_new_links(
@@ -96,7 +91,6 @@ def stream_new_links(spark: SparkSession, root: str) -> DataFrame:
     t = CrawlTables(spark, root)
     out = work_path(spark, "stream-links")
     queue_dir = run_new_links(spark, table_path(root, "index_pages"), t.seen_links, out)
-    try:
-        return spark.read.parquet(queue_dir).select("link")
-    except AnalysisException:
+    if not path_exists(spark, queue_dir):
         return spark.createDataFrame([], "link string")
+    return spark.read.parquet(queue_dir).select("link")

@@ -20,20 +20,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rentlens.operators.ordered import running_max_before
-from rentlens.session import work_path
+from rentlens.session import path_exists, work_path
 from rentlens.sources.tables import ITEM_SCHEMA, stream_table, table_path
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
 def _read(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(folder) if path_exists(spark, folder) else None
 
 
 def hourly_counts(state: DataFrame) -> DataFrame:
