@@ -5,6 +5,7 @@ from rentlens import vocab
 from rentlens.functions import urls as U
 from rentlens.sources.html import extract_fields, extract_links
 
+# A detail page made up for the test, shaped like the site's layout.
 DETAIL = """<html><body>
 <div class="dv-bre"><a>Trang chủ</a><a>Hồ Chí Minh</a><a>Quận 1</a><a>Phường 5</a><a>Đường lê lợi</a></div>
 <div class="dv-main-left">
@@ -39,6 +40,7 @@ def test_missing_span_shifts_positions():
 
 
 def test_index_links_resolution():
+    # Index markup and URLs made up for the test.
     page = """<div class="dv-bds"><div><h3><a href="/a-1">A</a></h3><p class="sum">x</div>
     <div><h3><a href=" b 2.html?x=1&amp;y=2#f ">B</a></h3></div></div>
     <div class="dv-bds vip"><div><h3><a href="/c-3">C</a></h3></div></div>"""

@@ -89,6 +89,7 @@ def literal_tags(text):
     return sorted({k for k in keys for g in grams if k.lower() in g})
 
 
+# Description snippets made up for the test.
 TAG_CASES = {
     "Nhà có wifi và máy lạnh": ["máy lạnh", "wifi"],
     "GẦN chợ, gần trường": ["gần"],
