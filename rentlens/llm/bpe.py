@@ -3,11 +3,11 @@
 Words repeat far more often than they are new, so each distinct word of the
 corpus is encoded once:
 
-1. every task cuts its texts into words and keeps, per block of documents, the
-   distinct words and the order in which they stand;
-2. the words are shuffled by a hash, so that equal words of all blocks meet,
-   and each distinct one is encoded;
-3. the ids return to their block and take the places of the words.
+1. every task cuts its texts into words and sends, per block of documents, the
+   distinct ones, shuffled by a hash so that equal words of all blocks meet;
+2. each distinct word is encoded once, and its ids return to the blocks;
+3. there they take the places of the words, whose order a second pass over the
+   texts has sent.
 
 A frequent word crosses the network once per block, however often it occurs, so
 no key is hot. Blocks and word buckets are bounded by bytes and by the number of
@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,58 +120,70 @@ def _from_planes(planes: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
-_ANSWER = "file int, block long, part int, payload binary"
-_MESSAGE = "target long, " + _ANSWER
+def _pack_words(words: pa.Array) -> bytes:
+    sizes = np.asarray(pc.binary_length(words))
+    return pack((_planes(sizes), "".join(words.to_pylist())))
 
 
-_TYPES = {"target": pa.int64(), "file": pa.int32(), "block": pa.int64(), "part": pa.int32(), "payload": pa.binary()}
+def _unpack_words(data: bytes) -> pa.Array:
+    planes, text = unpack(data)
+    offsets = np.concatenate([[0], np.cumsum(_from_planes(planes))]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text.encode())])
 
 
-def _messages(rows: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
+_TYPES = {"file": pa.int32(), "block": pa.int64(), "part": pa.int32(), "payload": pa.binary()}
+_MESSAGE = "file int, block long, part int, payload binary"
+
+
+def _messages(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
     columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _TYPES.values(), strict=True)]
     return pa.RecordBatch.from_arrays(columns, names=list(_TYPES))
 
 
-def _cutter(pattern: str, buckets: int, bounds: np.ndarray, block_bytes: int) -> Callable:
-    """Per block: one message with the order of its words, and one per bucket with the words themselves."""
+def _cutter(pattern: str, buckets: int, bounds: np.ndarray, block_bytes: int, order_only: bool) -> Callable:
+    """Per block, a message for each bucket with the distinct words in it, or one with the order of all words."""
+
+    def send(file: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        ids, texts = table["doc_id"].combine_chunks(), table["text"].combine_chunks()
+        # Named by its content, so that both passes over the documents agree on the name.
+        name = xxhash.xxh64()
+        for column in (ids, texts):
+            for buffer in column.buffers():
+                name.update(buffer or b"-")
+        block = name.intdigest() - (1 << 63)
+        words, codes, counts = cut_words(texts, pattern)
+        bucket = pd.util.hash_array(np.asarray(words.to_pandas(), dtype=object), categorize=False) % buckets
+        by_name = np.asarray(pc.sort_indices(words))
+        order = by_name[np.argsort(bucket[by_name], kind="stable")]
+        if order_only:
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order), dtype=np.int32)
+            return _messages([(file, block, -1, pack((ids, counts, _planes(place[codes]))))])
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        return _messages(
+            [
+                (file, block, int(b), _pack_words(words.take(pa.array(order[cuts[b] : cuts[b + 1]]))))
+                for b in np.flatnonzero(np.diff(cuts))
+            ]
+        )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = TaskContext.get().partitionId() << 24
         held: dict[int, list[pa.RecordBatch]] = {}
         sizes: dict[int, int] = {}
-        n = 0
-
-        def send(group: int) -> pa.RecordBatch:
-            nonlocal n
-            table = pa.Table.from_batches(held.pop(group)).combine_chunks()
-            sizes.pop(group)
-            words, codes, counts = cut_words(table["text"].combine_chunks(), pattern)
-            bucket = pd.util.hash_array(np.asarray(words.to_pandas(), dtype=object), categorize=False) % buckets
-            order = np.argsort(bucket, kind="stable")
-            place = np.empty(len(order), np.int32)
-            place[order] = np.arange(len(order), dtype=np.int32)
-            ids = table["doc_id"].combine_chunks()
-            block = base + n
-            n += 1
-            rows = [(-1 - block, group, block, -1, pack((ids, counts, _planes(place[codes]))))]
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(cuts)):
-                rows.append((int(b), group, block, int(b), pack(words.take(pa.array(order[cuts[b] : cuts[b + 1]])))))
-            return _messages(rows)
-
         for piece in text_slices(batches, block_bytes // 4):
             ids = np.asarray(pc.fill_null(piece.column("doc_id"), np.iinfo(np.int64).min))
-            groups = np.searchsorted(bounds, ids)
-            for g in np.unique(groups).tolist():
-                own = piece if (groups == g).all() else piece.filter(pa.array(groups == g))
-                held.setdefault(g, []).append(own)
-                sizes[g] = sizes.get(g, 0) + own.column("text").nbytes
-                if sizes[g] >= block_bytes:
-                    yield send(g)
-            while sum(sizes.values()) >= 2 * block_bytes:
-                yield send(max(sizes, key=sizes.get))
-        for g in list(held):
-            yield send(g)
+            files = np.searchsorted(bounds, ids)
+            for f in np.unique(files).tolist():
+                own = piece if (files == f).all() else piece.filter(pa.array(files == f))
+                held.setdefault(f, []).append(own)
+                sizes[f] = sizes.get(f, 0) + own.column("text").nbytes
+            while sizes and (max(sizes.values()) >= block_bytes or sum(sizes.values()) >= 2 * block_bytes):
+                full = max(sizes, key=sizes.get)
+                del sizes[full]
+                yield send(full, held.pop(full))
+        for f, own in held.items():
+            yield send(f, own)
 
     return cut
 
@@ -180,15 +192,13 @@ def _word_encoder(vocabulary: RankVocabulary) -> Callable:
     """Encode each distinct word of a bucket once and answer every block that holds it."""
 
     def encode(table: pa.Table) -> pa.Table:
-        if table["target"][0].as_py() < 0:
-            return table.drop_columns("target")
-        lists = [unpack(p) for p in table["payload"].to_pylist()]
-        coded = pa.chunked_array(lists).combine_chunks().dictionary_encode()
+        lists = [_unpack_words(p) for p in table["payload"].to_pylist()]
+        coded = pa.concat_arrays(lists).dictionary_encode()
         ids, counts = encode_words(vocabulary, coded.dictionary)
         starts = np.cumsum(counts) - counts
         codes = np.split(coded.indices.to_numpy(), np.cumsum([len(x) for x in lists])[:-1])
-        answers = [pack((ragged_take(ids, starts, counts, c), counts[c].astype(np.int32))) for c in codes]
-        return table.select(["file", "block", "part"]).append_column("payload", pa.array(answers, pa.binary()))
+        answers = [pack((_planes(ragged_take(ids, starts, counts, c)), _planes(counts[c]))) for c in codes]
+        return table.drop_columns("payload").append_column("payload", pa.array(answers, pa.binary()))
 
     return encode
 
@@ -200,19 +210,24 @@ def assemble(block: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray
     token ids of each document, and all token ids, for some documents at a time.
     """
     payloads = dict(zip(block["part"].to_pylist(), block["payload"].to_pylist(), strict=True))
-    docs, counts, planes = unpack(payloads[-1])
-    codes = _from_planes(planes)
     parts = [unpack(payloads[p]) for p in sorted(payloads) if p >= 0]
-    ids = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.uint32)
-    sizes = np.concatenate([p[1] for p in parts]).astype(np.int64) if parts else np.zeros(0, np.int64)
+    ids = np.concatenate([_from_planes(p[0]) for p in parts] or [np.zeros(0, np.int32)]).view(np.uint32)
+    sizes = np.concatenate([_from_planes(p[1]) for p in parts] or [np.zeros(0, np.int32)]).astype(np.int64)
     starts = np.cumsum(sizes) - sizes
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    step = (ends[:-1] // 500_000).astype(np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(counts)]
-    for a, b in zip(cuts, cuts[1:], strict=False):
-        some = codes[ends[a] : ends[b]]
-        upto = np.concatenate([[0], np.cumsum(sizes[some])])
-        yield docs[a:b], np.diff(upto[ends[a : b + 1] - ends[a]]), ragged_take(ids, starts, sizes, some)
+    # Equal blocks have one name: they share the answers, each has its own order.
+    orders = block.filter(pc.equal(block["part"], -1))["payload"].to_pylist()
+    if not orders:
+        raise ValueError("the documents changed between two reads: store them first")
+    for order in orders:
+        docs, counts, planes = unpack(order)
+        codes = _from_planes(planes)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        step = ends[:-1] // 300_000
+        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(counts)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            some = codes[ends[a] : ends[b]]
+            upto = np.concatenate([[0], np.cumsum(sizes[some])])
+            yield docs[a:b], np.diff(upto[ends[a : b + 1] - ends[a]]), ragged_take(ids, starts, sizes, some)
 
 
 def encoded_blocks(
@@ -228,17 +243,27 @@ def encoded_blocks(
     ranges; a block holds documents of one range, whose number is ``file``.
     """
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = docs.mapInArrow(_cutter(vocabulary.pattern, buckets, np.array(bounds or [], np.int64), block_bytes), _MESSAGE)
-    return cut.groupBy("target").applyInArrow(_word_encoder(vocabulary), _ANSWER)
+    settings = (vocabulary.pattern, buckets, np.array(bounds or [], np.int64), block_bytes)
+    words = docs.mapInArrow(_cutter(*settings, order_only=False), _MESSAGE)
+    # Cutting the texts again costs less than sending the order of all words along.
+    orders = docs.mapInArrow(_cutter(*settings, order_only=True), _MESSAGE)
+    return words.groupBy("part").applyInArrow(_word_encoder(vocabulary), _MESSAGE).union(orders)
+
 
+def _collector(packed: bool) -> Callable:
+    def collect(table: pa.Table) -> pa.Table:
+        out = []
+        for docs, counts, ids in assemble(table):
+            offsets = np.concatenate([[0], np.cumsum(counts)])
+            if packed:
+                at = pa.py_buffer((offsets * 4).astype(np.int32))
+                lists = pa.Array.from_buffers(pa.binary(), len(docs), [None, at, pa.py_buffer(ids.astype("<u4"))])
+            else:
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
+            out.append(pa.RecordBatch.from_arrays([docs, lists], names=["doc_id", "ids"]))
+        return pa.Table.from_batches(out)
 
-def _to_arrays(table: pa.Table) -> pa.Table:
-    out = []
-    for docs, counts, ids in assemble(table):
-        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-        lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
-        out.append(pa.RecordBatch.from_arrays([docs, lists], names=["doc_id", "ids"]))
-    return pa.Table.from_batches(out)
+    return collect
 
 
 def encode(
@@ -247,24 +272,38 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     buckets: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Token ids of every text: ``(doc_id, ids array<int>)``, one row per input row.
 
-    NULL and empty texts give an empty array; NULL and repeated ids are kept as
-    they are, since rows are put together by place and not by id. No special
-    tokens are added. ``docs`` should read in the same order when a task is
-    repeated, as stored tables do. Other columns are ignored.
+    With ``packed``, ``ids`` is binary instead: unsigned little-endian integers of 4
+    bytes. NULL and empty texts give no ids; NULL and repeated doc_ids are kept as
+    they are, since rows are put together by place. No special tokens are added.
+    Other columns are ignored. ``docs`` is read twice and must give the same rows in
+    the same order, as stored tables do; otherwise the job fails.
     """
     blocks = encoded_blocks(id_and_text(docs, id_col, text_col), vocabulary, buckets=buckets)
-    return blocks.groupBy("block").applyInArrow(_to_arrays, "doc_id long, ids array<int>")
+    kind = "binary" if packed else "array<int>"
+    return blocks.groupBy("block").applyInArrow(_collector(packed), f"doc_id long, ids {kind}")
+
+
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a column of arrays or packed ids, and where each row's begin and end."""
+    if pa.types.is_binary(column.type):
+        sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64) // 4
+        flat = np.frombuffer(b"".join(x for x in column.to_pylist() if x), "<u4")
+    else:
+        sizes = np.asarray(pc.fill_null(pc.list_value_length(column), 0), dtype=np.int64)
+        flat = column.flatten().to_numpy(zero_copy_only=False)
+    return flat, np.concatenate([[0], np.cumsum(sizes)])
 
 
 def decode(encoded: DataFrame, vocabulary: RankVocabulary, ids_col: str = "ids") -> DataFrame:
-    """Add ``decoded`` (binary): the joined bytes of the ids in ``ids_col``.
+    """Add ``decoded`` (binary): the joined bytes of the ids in ``ids_col``, arrays or packed.
 
     The token-byte table is as large as the vocabulary and goes to every task,
-    which looks up whole batches at once. A NULL array gives NULL, an id outside
-    the vocabulary fails the job.
+    which looks up many ids at once. NULL ids give NULL, an id outside the
+    vocabulary fails the job.
     """
     schema = encoded.select("*", F.lit(None).cast("binary").alias("decoded")).schema
 
@@ -273,20 +312,15 @@ def decode(encoded: DataFrame, vocabulary: RankVocabulary, ids_col: str = "ids")
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
                 part = batch.slice(a, 500)
-                lists = part.column(part.schema.get_field_index(ids_col))
-                flat = lists.flatten()
-                found = table.take(flat)
+                column = part.column(part.schema.get_field_index(ids_col))
+                flat, ends = _lists(column)
+                found = table.take(pa.array(flat))
                 if found.null_count:
                     raise ValueError("an id is not in the vocabulary")
-                ends = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))])
-                at = found.buffers()[1]
-                byte_at = np.frombuffer(at, np.int64, len(found) + 1, found.offset * 8) if len(found) else np.zeros(1, np.int64)
+                upto = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(found), dtype=np.int64))])
                 data = found.buffers()[2] or pa.py_buffer(b"")
-                offsets = byte_at[ends] - byte_at[0]
-                whole = pa.Array.from_buffers(
-                    pa.large_binary(), part.num_rows, [None, pa.py_buffer(offsets.astype(np.int64)), data.slice(int(byte_at[0]))]
-                ).cast(pa.binary())
-                whole = pc.if_else(pc.is_null(lists), pa.scalar(None, pa.binary()), whole)
+                whole = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(upto[ends]), data])
+                whole = pc.if_else(pc.is_null(column), pa.scalar(None, pa.binary()), whole.cast(pa.binary()))
                 yield pa.RecordBatch.from_arrays([*part.columns, whole], names=[*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(look_up, schema)

@@ -6,11 +6,8 @@ one row per input row, with digests in place of long results.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,30 +24,18 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists, decoded = batch.column("ids"), batch.column("decoded")
-        ids = [x.values.to_numpy(zero_copy_only=False).astype("<u4") for x in lists]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]),
-                pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in decoded]),
-            ],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-        )
-
-
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary and decode it again.
 
     Equal digests of the decoded bytes and the source text show that no byte is lost.
     """
     words = vocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encode(read(spark, root, "documents"), words)
-    return bpe.decode(encoded, words).mapInArrow(
-        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    encoded = bpe.encode(read(spark, root, "documents"), words, packed=True)
+    return bpe.decode(encoded, words).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
