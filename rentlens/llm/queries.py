@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, records, simhash, vocabulary
+from rentlens.llm import bpe, language, learning, quality, records, simhash, vocabulary
+from rentlens.llm.common import fold
 from rentlens.session import work_path
 
 
@@ -54,3 +55,33 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def language_model(docs: DataFrame, per_language: int = 500) -> language.LanguageModel:
+    """Learn languages from up to ``per_language`` documents each, one fold of four held out."""
+    known = docs.filter(fold("doc_id", 4) != 2).select("doc_id", F.col("lang").alias("label"))
+    return language.LanguageModel(learning.sample_texts(docs, known, per_language))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of every document."""
+    docs = read(spark, root, "documents")
+    found = language.identify(docs, language_model(docs))
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def _known(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """Labels to learn from: one fold of five is held out."""
+    return read(spark, root, "labels").filter(fold("doc_id", 5) != 0).select("doc_id", F.col(label).alias("label"))
+
+
+def _judged(found: DataFrame, threshold: float) -> DataFrame:
+    held_out = (fold("doc_id", 5) == 0).alias("held_out")
+    return found.select("doc_id", held_out, "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, root: str, per_label: int = 1000) -> DataFrame:
+    """Score every document for quality; the model learns from ``per_label`` documents of either label."""
+    docs = read(spark, root, "documents")
+    model = quality.QualityModel(learning.sample_texts(docs, _known(spark, root, "quality"), per_label))
+    return _judged(quality.score(docs, model), 0.3)
