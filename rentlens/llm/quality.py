@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rentlens.llm.chain import fit, marginals, pad
 from rentlens.llm.common import id_and_text, text_slices
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -64,42 +65,6 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([x, before, after, np.ones((len(x), 1))]), np.array([len(a) for a in lines], float)
 
 
-def marginals(gain: np.ndarray, lengths: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of the good label per line, and of each pair of neighbouring labels summed over all lines.
-
-    ``gain`` (texts x lines) is what a line adds to the good label, ``lengths`` how
-    many lines each text has, ``step[i, j]`` the weight of label j after label i.
-    """
-    n, most = gain.shape
-    emit = np.stack([np.exp(-np.logaddexp(0, gain)), np.exp(-np.logaddexp(0, -gain))], axis=2)
-    go = np.exp(step - step.max())
-    ahead = np.empty((n, most, 2))
-    behind = np.full((n, most, 2), 0.5)
-    now = emit[:, 0] / emit[:, 0].sum(axis=1, keepdims=True)
-    ahead[:, 0] = now
-    for t in range(1, most):
-        now = (now @ go) * emit[:, t]
-        now = now / now.sum(axis=1, keepdims=True)
-        ahead[:, t] = now
-    pairs = np.zeros((2, 2))
-    for t in range(most - 2, -1, -1):
-        later = emit[:, t + 1] * behind[:, t + 1]
-        inside = (t + 1 < lengths)[:, None]
-        back = later @ go.T
-        behind[:, t] = np.where(inside, back / back.sum(axis=1, keepdims=True), 0.5)
-        both = ahead[:, t, :, None] * go * later[:, None, :]
-        pairs += (both / both.sum(axis=(1, 2), keepdims=True) * inside[:, :, None]).sum(axis=0)
-    good = ahead * behind
-    return good[:, :, 1] / good.sum(axis=2), pairs
-
-
-def _pad(rows: list[np.ndarray]) -> np.ndarray:
-    out = np.zeros((len(rows), max(map(len, rows)), *rows[0].shape[1:]))
-    for a, b in zip(out, rows, strict=True):
-        a[: len(b)] = b
-    return out
-
-
 class QualityModel:
     """A linear-chain conditional random field over lines, and the scale of its document means.
 
@@ -112,27 +77,14 @@ class QualityModel:
             raise ValueError("no labelled documents to learn from")
         made = [line_features(t) for t, _ in examples]
         label = np.array([float(y) for _, y in examples])
-        x = _pad([m[0][:lines] for m in made])
-        lengths = np.array([min(lines, len(m[0])) for m in made])
-        inside = np.arange(x.shape[1]) < lengths[:, None]
         share = np.where(label > 0, 0.5 / max(1, label.sum()), 0.5 / max(1, (1 - label).sum()))
-        per_line = np.where(inside, (share / lengths)[:, None], 0)
-        self.w, self.step = np.zeros(x.shape[2]), np.zeros((2, 2))
-        wanted = np.zeros((2, 2))
-        for y, n in zip(label, lengths, strict=True):
-            wanted[int(y), int(y)] += n - 1
-        total = max(1.0, wanted.sum())
-        speed, pull = [np.zeros_like(self.w), np.zeros((2, 2))], [np.zeros_like(self.w), np.zeros((2, 2))]
-        for k in range(1, steps + 1):
-            good, pairs = marginals(x @ self.w, lengths, self.step)
-            slopes = [
-                np.einsum("nt,ntf->f", per_line * (label[:, None] - good), x) - 1e-5 * self.w,
-                (wanted - pairs) / total - 1e-2 * self.step,
-            ]
-            for i, (value, slope) in enumerate(zip((self.w, self.step), slopes, strict=True)):
-                speed[i] = 0.9 * speed[i] + 0.1 * slope
-                pull[i] = 0.99 * pull[i] + 0.01 * slope**2
-                value += 0.1 * (speed[i] / (1 - 0.9**k)) / (np.sqrt(pull[i] / (1 - 0.99**k)) + 1e-8)
+        rows = [m[0][:lines] for m in made]
+        self.w, self.step = fit(
+            rows,
+            [np.full(len(r), y) for r, y in zip(rows, label, strict=True)],
+            [np.full(len(r), w / len(r)) for r, w in zip(rows, share, strict=True)],
+            steps,
+        )
         self.scale, self.shift = 1.0, 0.0
         self._fit_scale(np.array(self.means(made)), label)
 
@@ -145,7 +97,7 @@ class QualityModel:
             most = len(made[order[-1]][0])
             some = [i for i in order[-max(1, 100_000 // most) :] if 2 * len(made[i][0]) >= most]
             order = order[: len(order) - len(some)]
-            gain = _pad([made[i][0] @ self.w for i in some])
+            gain = pad([made[i][0] @ self.w for i in some])
             good, _ = marginals(gain, np.array([len(made[i][0]) for i in some]), self.step)
             for i, g in zip(some, good, strict=True):
                 weight = made[i][1] + 1e-9

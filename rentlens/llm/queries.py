@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, language, learning, quality, records, simhash, vocabulary
+from rentlens.llm import bpe, html, language, learning, quality, records, simhash, toxicity, vocabulary
 from rentlens.llm.common import fold
 from rentlens.session import work_path
 
@@ -85,3 +85,16 @@ def document_quality(spark: SparkSession, root: str, per_label: int = 1000) -> D
     docs = read(spark, root, "documents")
     model = quality.QualityModel(learning.sample_texts(docs, _known(spark, root, "quality"), per_label))
     return _judged(quality.score(docs, model), 0.3)
+
+
+def document_toxicity(spark: SparkSession, root: str, per_label: int = 600) -> DataFrame:
+    """Score every document for toxicity; the network learns from ``per_label`` documents of either label."""
+    docs = read(spark, root, "documents")
+    model = toxicity.ToxicityModel(learning.sample_texts(docs, _known(spark, root, "toxic"), per_label))
+    return _judged(toxicity.score(docs, model), 0.5)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored web page."""
+    found = html.main_texts(read(spark, root, "pages"), html.ArticleModel())
+    return found.withColumn("n_chars", F.length("text").cast("long"))
