@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, html, language, learning, quality, records, simhash, toxicity, vocabulary
+from rentlens.llm import bpe, html, language, learning, personal_data, quality, records, simhash, toxicity, vocabulary
 from rentlens.llm.common import fold
 from rentlens.session import work_path
 
@@ -98,3 +98,20 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every stored web page."""
     found = html.main_texts(read(spark, root, "pages"), html.ArticleModel())
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+    found = personal_data.spans(read(spark, root, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.FORMATS]
+    known = F.filter("found", lambda s: s["kind"] != personal_data.OTHER)
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
+    )
