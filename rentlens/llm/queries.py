@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, html, language, learning, personal_data, quality, records, simhash, toxicity, vocabulary
+from rentlens.llm import bpe, decontaminate, html, language, learning, personal_data, quality, records, simhash, toxicity, vocabulary
 from rentlens.llm.common import fold
 from rentlens.session import work_path
 
@@ -115,3 +115,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Find every document that holds a benchmark item, and which."""
+    return decontaminate.contaminated(read(spark, root, "documents"), read(spark, root, "benchmark"))

@@ -20,11 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rentlens.llm.common import id_and_text, text_slices
+from rentlens.llm.passages import WINDOW, trimmed, windows
 
-WINDOW, STRIDE = 32, 16
 _WIDTH, _STATES = 12, 8
 _RUNS = (None, (0, 3), (0, 5), (0, 7), (-4, None))
-_PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -33,7 +32,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """64-bit hashes of every word and of the character runs at its edges."""
-    words = pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
+    words = trimmed(words)
     columns = []
     for k, run in enumerate(_RUNS):
         part = words if run is None else pc.utf8_slice_codeunits(words, *run)
@@ -43,22 +42,6 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct words; every overlapping window as places in them (-1 past the end); the text of each window."""
-    lists = pc.utf8_split_whitespace(texts)
-    flat = lists.flatten()
-    keep = pc.not_equal(flat, "")
-    counts = np.diff(np.concatenate([[0], np.cumsum(np.asarray(keep))])[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
-    coded = flat.filter(keep).dictionary_encode()
-    codes = np.append(coded.indices.to_numpy(), -1)
-    number = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1)
-    text = np.repeat(np.arange(len(counts)), number)
-    nth = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
-    ends = np.cumsum(counts)
-    at = ((ends - counts)[text] + nth * STRIDE)[:, None] + np.arange(WINDOW)
-    return coded.dictionary, codes[np.where(at < ends[text][:, None], at, -1)], text
-
-
 class ToxicityModel:
     """The network and its training, in numpy."""
 
@@ -74,7 +57,7 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         rng.shuffle(examples := list(examples))
         aside, examples = examples[: len(examples) // 5], examples[len(examples) // 5 :]
-        words, places, text = windows(pa.array([t for t, _ in examples], pa.string()))
+        words, places, text, _ = windows(pa.array([t for t, _ in examples], pa.string()))
         inside = places.ravel() >= 0
         found = np.unique(np.stack([np.repeat(text, WINDOW), places.ravel()], axis=1)[inside], axis=0)
         hashes, codes = np.unique(word_hashes(words), return_inverse=True)
@@ -221,7 +204,7 @@ class ToxicityModel:
             p[k] -= (0.01 * first / (1 - 0.9**self._steps) / size).astype(np.float32)
 
     def _worst(self, texts: pa.Array) -> np.ndarray:
-        words, places, text = windows(texts)
+        words, places, text, _ = windows(texts)
         out = np.full(len(texts), -20.0)
         np.maximum.at(out, text, self._windows(self.word_inputs(words), places))
         return out
