@@ -1,24 +1,45 @@
 """Prepare a corpus for training: from raw documents to token ids.
 
-``STAGES`` lists the steps in order. Each takes ``(spark, docs, root)`` and
-returns what the next one reads as its documents.
+``STAGES`` lists the steps in order. Each takes ``(spark, docs, root)`` and returns what
+the next one reads as its documents; all but the last keep the columns of ``docs``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, simhash
+from rentlens.llm import bpe, decontaminate, language, personal_data, simhash
 from rentlens.llm.common import stored
-from rentlens.llm.queries import read, tokenizer_file
+from rentlens.llm.queries import language_model, read, tokenizer_file
 from rentlens.llm.vocabulary import load
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop texts without letters, which are in no language; ``lang`` becomes the predicted language."""
+    found = language.identify(docs, language_model(docs)).select(F.col("doc_id").alias("_doc"), "lang_pred").distinct()
+    found = found.groupBy("_doc").agg(F.max("lang_pred").alias("lang_pred")).filter(F.col("lang_pred") != language.UNDETERMINED)
+    joined = docs.join(found, F.col("doc_id") == F.col("_doc"))
+    return joined.select(*(F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
+    groups = simhash.near_duplicates(docs, shingle=4, max_distance=4)
     kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    leaks = decontaminate.contaminated(docs, read(spark, root, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Put the kind of personal data in its place."""
+    clean = personal_data.redact(docs)
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,7 +48,10 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 STAGES = [
+    ("languages", keep_known_languages),
     ("near duplicates", drop_near_duplicates),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("personal data", redact_personal_data),
     ("token ids", encode),
 ]
 

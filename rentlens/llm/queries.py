@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, decontaminate, html, language, learning, personal_data, quality, records, simhash, toxicity, vocabulary
+from rentlens.llm import bpe, decontaminate, html, language, learning, neighbours, personal_data, quality, records, simhash, toxicity, vocabulary
 from rentlens.llm.common import fold
 from rentlens.session import work_path
 
@@ -120,3 +120,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Find every document that holds a benchmark item, and which."""
     return decontaminate.contaminated(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.search(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
