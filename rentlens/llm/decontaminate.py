@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.common import id_and_text, pack, text_slices, unpack
-from rentlens.llm.passages import WINDOW, trimmed, windows
+from rentlens.llm.passages import STRIDE, WINDOW, trimmed, windows
 
 
 def _words(text: str) -> list[str]:
@@ -45,11 +45,15 @@ class Benchmark:
         self.weight = np.ones(len(self.terms), np.float32)
         self.basis = np.random.default_rng(seed).normal(size=(len(self.terms), rank)).astype(np.float32)
 
+    def places_of(self, words: pa.Array) -> np.ndarray:
+        """Which benchmark word each word is; -1 for none, or one too common to have a weight."""
+        found = np.asarray(pc.fill_null(pc.index_in(trimmed(words), self.terms), -1)).astype(np.int32)
+        return np.where(np.append(self.weight, 0)[found] > 0, found, np.int32(-1))
+
     def rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct benchmark words of every passage (-1: none), its text, and its first word's number."""
-        words, places, text, first = windows(texts)
-        found = np.append(np.asarray(pc.fill_null(pc.index_in(trimmed(words), self.terms), -1)), -1).astype(np.int32)
-        terms = np.sort(found[places], axis=1)
+        """Every passage with weighted words: those words (-1: none), its text, and its first word's number."""
+        words, places, text, first = windows(texts, lambda words: self.places_of(words) >= 0)
+        terms = np.sort(np.append(self.places_of(words), np.int32(-1))[places], axis=1)
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = -1
         return terms, text, first
 
@@ -64,30 +68,37 @@ class Benchmark:
         norm = np.sqrt((weight[terms] ** 2).sum(axis=1))
         return out / np.maximum(norm, 1e-9)[:, None]
 
-    def set_weights(self, passages: int, counts: dict[int, int]) -> None:
-        """Inverse document frequencies; words in many passages say nothing about an item."""
-        n = np.array([counts.get(i, 0) for i in range(len(self.terms))])
-        self.weight = np.where(n <= max(20, self.common * passages), np.log((passages + 1) / (n + 1)) + 1, 0).astype(np.float32)
+    def set_weights(self, words: int, counts: dict[int, int]) -> None:
+        """Inverse passage frequencies; words in many passages say nothing about an item.
+
+        Passages overlap by half, so a word lies in two. One that is there twice counts
+        twice, which matters only to words that are too common anyhow.
+        """
+        passages = words / STRIDE + 1
+        n = np.array([counts.get(i, 0) for i in range(len(self.terms))]) * (WINDOW // STRIDE)
+        weight = np.log((passages + 1) / (np.minimum(n, passages) + 1)) + 1
+        self.weight = np.where(n <= max(20, self.common * passages), weight, 0).astype(np.float32)
 
     def set_basis(self, sketch: np.ndarray) -> None:
         """An orthonormal basis of the sketch spans the leading singular vectors."""
         self.basis = np.linalg.qr(sketch)[0].astype(np.float32)
         self.rank = self.basis.shape[1]
-        terms, text, _ = self.rows(pa.array([" ".join(w) for _, w in self.items], pa.string()))
-        some = (terms >= 0).any(axis=1)
-        at = self.vectors(terms[some])
+        terms, self.owner, _ = self.rows(pa.array([" ".join(w) for _, w in self.items], pa.string()))
+        at = self.vectors(terms)
         self.places = at / np.maximum(np.linalg.norm(at, axis=1, keepdims=True), 1e-9)
-        self.owner = text[some]
 
 
 def _counter(benchmark: Benchmark):
+    """How many words there are, and how often each benchmark word occurs."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, counts = 0, np.zeros(len(benchmark.terms) + 1, np.int64)
+        counts = np.zeros(len(benchmark.terms) + 1, np.int64)
         for batch in text_slices(batches, 4 << 20):
-            terms, _, _ = benchmark.rows(batch.column("text"))
-            total += len(terms)
-            counts += np.bincount(terms.ravel() + 1, minlength=len(counts))
-        counts[0] = total
+            coded = pc.utf8_split_whitespace(batch.column("text")).flatten().dictionary_encode()
+            number = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+            counts[0] += number.sum()
+            at = benchmark.places_of(coded.dictionary)
+            np.add.at(counts, at[at >= 0] + 1, number[at >= 0])
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(some - 1, pa.int64()), pa.array(counts[some])], names=["term", "n"])
 
@@ -116,8 +127,6 @@ def _sketcher(benchmark: Benchmark):
         total = np.zeros((len(benchmark.terms), benchmark.rank), np.float32)
         for batch in text_slices(batches, 4 << 20):
             terms, _, _ = benchmark.rows(batch.column("text"))
-            terms = np.where(np.append(benchmark.weight, 0)[terms] > 0, terms, -1)
-            terms = terms[(terms >= 0).any(axis=1)]
             total += outer(terms, benchmark.weight, benchmark.vectors(terms))
         parts = [(k, pack(total[k : k + 500])) for k in range(0, len(total), 500)]
         yield pa.RecordBatch.from_arrays(
@@ -152,8 +161,6 @@ def learn(docs: DataFrame, benchmark: DataFrame, common: float = 0.01, rank: int
         sketch[row["part"] : row["part"] + len(total)] = total
     # The items' own passages belong to the matrix too, so that one never seen in the corpus has a place.
     own, _, _ = known.rows(pa.array([" ".join(w) for _, w in known.items], pa.string()))
-    own = np.where(np.append(known.weight, 0)[own] > 0, own, -1)
-    own = own[(own >= 0).any(axis=1)]
     known.set_basis(sketch + max(1.0, float(np.abs(sketch).max())) * outer(own, known.weight, known.vectors(own)))
     return known
 
@@ -176,16 +183,14 @@ def find(
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4 << 20):
             terms, text, first = known.rows(batch.column("text"))
-            terms = np.where(np.append(known.weight, 0)[terms] > 0, terms, -1)
-            some = np.flatnonzero((terms >= 0).sum(axis=1) > 0)
             best: dict[tuple[int, int], tuple[float, float]] = {}
             words: dict[int, np.ndarray] = {}
-            for a in range(0, len(some), 4096):
-                at = known.vectors(terms[some[a : a + 4096]])
+            for a in range(0, len(terms), 4096):
+                at = known.vectors(terms[a : a + 4096])
                 # Not divided by what is left of a passage in the latent space: one shared word is not close.
                 close = at @ known.places.T
                 for p, q in zip(*np.nonzero(close >= near), strict=True):
-                    passage, item = some[a + p], known.owner[q]
+                    passage, item = a + p, known.owner[q]
                     doc = int(text[passage])
                     if best.get((doc, item), (0, 0))[1] >= 0.999:
                         continue

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,8 +18,10 @@ def trimmed(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
 
 
-def windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words and all windows.
+def windows(
+    texts: pa.Array, marked: Callable[[pa.Array], np.ndarray] | None = None
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words and all windows, or those with a word that ``marked`` picks among the distinct ones.
 
     Per window: the places of its words among the distinct ones (-1 past the end), its
     text, and the number of its first word in that text. A text without words has one
@@ -34,5 +38,10 @@ def windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarr
     text = np.repeat(np.arange(len(counts)), number)
     first = (np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)) * STRIDE
     ends = np.cumsum(counts)
-    at = ((ends - counts)[text] + first)[:, None] + np.arange(WINDOW)
+    start = (ends - counts)[text] + first
+    if marked:
+        upto = np.concatenate([[0], np.cumsum(np.append(marked(coded.dictionary), False)[codes[:-1]])])
+        some = upto[np.minimum(start + WINDOW, ends[text])] > upto[start]
+        start, text, first = start[some], text[some], first[some]
+    at = start[:, None] + np.arange(WINDOW)
     return coded.dictionary, codes[np.where(at < ends[text][:, None], at, -1)], text, first

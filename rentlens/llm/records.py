@@ -246,7 +246,8 @@ def read_records(spark: SparkSession, path: str, wide: bool = False) -> DataFram
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start"))
     parsed = files.mapInArrow(parse, schema)
-    return parsed.join(totals, "file").withColumn("start", F.col("file_start") + F.col("before")).drop("file_start")
+    # Broadcast: without it all ids would be shuffled to meet a few bytes per file.
+    return parsed.join(F.broadcast(totals), "file").withColumn("start", F.col("file_start") + F.col("before")).drop("file_start")
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
