@@ -49,6 +49,21 @@ def scaled_amount(value: Column | str, factor: int) -> Column:
     return F.try_multiply(first_integer(value).cast("long"), F.lit(factor).cast("long"))
 
 
+def stated_amount(value: Column | str, units: dict[str, int]) -> Column:
+    """The amount a text states in words, as a bigint: ``4,5 Triệu`` is 4,500,000.
+
+    ``units`` maps lower-case unit names to their size. Groups of three digits after a
+    dot or comma are thousands, other digits there are decimals. NULL without a unit.
+    """
+    text = F.lower(value)
+    pattern = f"([0-9][0-9.,]*)\\s*({'|'.join(units)})"
+    number, unit = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
+    grouped = number.rlike("^[0-9]{1,3}([.,][0-9]{3})+$")
+    plain = F.when(grouped, F.regexp_replace(number, "[.,]", "")).otherwise(F.translate(number, ",", "."))
+    size = F.coalesce(*(F.when(unit == name, F.lit(n)) for name, n in units.items()))
+    return F.round(plain.try_cast("double") * size).cast("long")
+
+
 def title_case(value: Column | str) -> Column:
     """Trim, collapse whitespace runs to one space, capitalise each word.
 

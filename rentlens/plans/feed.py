@@ -111,6 +111,11 @@ def listing_field_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def price_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Every change of asked monthly rent per posting, with old and new price."""
+    return _price_changes(spark, root, tx.scaled_amount("Rental_price", vocab.PRICE_FACTOR))
+
+
+def _price_changes(spark: SparkSession, root: str, price: Column) -> DataFrame:
+    """Changes of ``price`` between consecutive states of a posting."""
     t = _tables(spark, root)
     st = states(t.listing_store, t.listing_items).filter(F.col("Posting_id").isNotNull())
     priced = st.select(
@@ -118,7 +123,7 @@ def price_change_history(spark: SparkSession, root: str) -> DataFrame:
         "crawl_seq",
         "crawled_at",
         "is_item",
-        tx.scaled_amount("Rental_price", vocab.PRICE_FACTOR).alias("price"),
+        price.alias("price"),
     )
     b = seq_buckets(t.listing_store, t.listing_items)
     s = previous_in_group(priced, ["Posting_id"], "crawl_seq", ["price"], "prev", buckets=b)
@@ -297,9 +302,10 @@ def price_drop_alerts(spark: SparkSession, root: str, min_drop: float = 0.2) ->
 
     A watch-list report over the price changes: one row per change where
     both prices are known and the new price is at most ``1 - min_drop``
-    times the old one, with the fraction of the drop.
+    times the old one, with the fraction of the drop. Prices are read with
+    their units and decimals, so that 130 thousand to 1 million is no drop.
     """
-    changes = price_change_history(spark, root).filter(
+    changes = _price_changes(spark, root, tx.stated_amount("Rental_price", vocab.PRICE_UNITS)).filter(
         F.col("old_price").isNotNull() & F.col("new_price").isNotNull() & (F.col("old_price") > 0)
     )
     drop = (F.col("old_price") - F.col("new_price")) / F.col("old_price")

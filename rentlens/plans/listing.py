@@ -287,7 +287,8 @@ def post_amenity_bridge(tags: DataFrame, amenity: DataFrame, lexicon_size: int)
     if lexicon_size <= 10_000:
         am = F.broadcast(am)
     joined = pairs.join(am, "amenity_name", "left")
-    return joined.select("post_id", "amenity_id", "amenity_name").dropna("any")
+    # A tag that the amenity table lacks keeps its NULL id, for the checks to find.
+    return joined.select("post_id", "amenity_id", "amenity_name")
 
 
 def amenity_counts(amenity: DataFrame, bridge: DataFrame) -> DataFrame:

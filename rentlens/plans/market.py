@@ -130,7 +130,7 @@ def posts_per_house(spark: SparkSession, root: str) -> DataFrame:
 
 def posting_month(date_text) -> F.Column:
     """'yyyy-MM' of a d/M/yyyy date text that is a real calendar date; else NULL."""
-    pattern = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    pattern = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\\z"
     c = F.col(date_text)
     iso = F.concat_ws(
         "-",

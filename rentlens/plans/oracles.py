@@ -81,7 +81,7 @@ DEPENDS = {
     "check_primary_keys": _TAGGED,
     "check_foreign_keys": _TAGGED,
     "crawl_volume_by_hour": ["distinct_items"],
-    "price_drop_alerts": ["distinct_items", "states", "price_change_history"],
+    "price_drop_alerts": ["distinct_items", "states"],
     "amenity_mention_counts": [
         "clean_listings",
         "house_table",

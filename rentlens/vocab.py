@@ -50,6 +50,8 @@ DISTRICT_TERMS = ["Quận", "Huyện"]
 
 # Multiplier that turns the first number of a price text into a monthly rent.
 PRICE_FACTOR = 1_000_000
+#: Units in which prices are stated: thousand, million, billion.
+PRICE_UNITS = {"nghìn": 1_000, "triệu": 1_000_000, "tỷ": 1_000_000_000}
 
 # Id formats of the published dimensions: prefix and first number.
 HOUSE_ID_PREFIX, HOUSE_ID_START = "H", 100

@@ -154,3 +154,10 @@ def test_streamed_hourly_volume_matches_batch_rule(spark, sf0001, scratch):
         want[hour] = (n, posts, dropped)
     got = {r["window_start"]: (r["n_items"], r["n_postings"], r["n_dropped"]) for r in streamed.collect()}
     assert got == {h: (n, len(p), d) for h, (n, p, d) in want.items()}
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(300).selectExpr("concat('p', lpad(id, 4, '0')) AS left", "id AS right").union(
+        spark.range(299).selectExpr("concat('p', lpad(id + 1, 4, '0'))", "id")
+    )
+    assert {r["label"] for r in connected_components(edges).select("label").distinct().collect()} == {"p0000"}

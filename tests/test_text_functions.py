@@ -112,3 +112,28 @@ def test_match_keywords_cases_and_brute_force(spark):
     for text, want in TAG_CASES.items():
         assert got[text] == want, text
         assert got[text] == literal_tags(text), text
+
+
+def test_stated_amount_reads_units_and_decimals(spark):
+    from rentlens import vocab
+    from rentlens.functions.text import stated_amount
+
+    texts = {"130 Nghìn": 130_000, "1 Triệu/tháng": 1_000_000, "4.5 Triệu": 4_500_000, "2,5 Tỷ": 2_500_000_000, "1.200 Nghìn": 1_200_000, "Thỏa thuận": None, "": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = {r["t"]: r["n"] for r in df.select("t", stated_amount("t", vocab.PRICE_UNITS).alias("n")).collect()}
+    assert found == texts
+
+
+def test_malformed_links_are_passed_over():
+    from rentlens.sources.html import extract_links
+
+    page = '<div class="dv-bds"><div><h3><a href="http://[x/">a</a></h3><h3><a href="/b">b</a></h3></div></div>'
+    assert extract_links(page, "https://site.example/", ".//a") == ["https://site.example/b"]
+
+
+def test_a_tag_without_amenity_is_kept_for_the_checks(spark):
+    from rentlens.plans.listing import post_amenity_bridge
+
+    tags = spark.createDataFrame([("1", ["pool", "gone"]), (None, ["pool"])], "post_id string, amenities array<string>")
+    amenity = spark.createDataFrame([("pool", "AM1")], "amenity_name string, amenity_id string")
+    assert {(r[0], r[1], r[2]) for r in post_amenity_bridge(tags, amenity, 1).collect()} == {("1", "AM1", "pool"), ("1", None, "gone")}
