@@ -15,13 +15,12 @@ def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[tup
     Documents are picked by a hash of their id, so that a rerun trains on the same
     ones. At most ``per_label`` texts for each label reach the driver.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label")
-        .dropna()
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= per_label)
-        .drop("place")
-    )
+    picked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label").dropna()
+    picked = picked.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(64)))
+    # The first of each slice, then the first of those: a frequent label doesn't meet in one task.
+    for keys in (["label", "slice"], ["label"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label)
+    picked = picked.drop("slice", "place")
     rows = id_and_text(docs).join(F.broadcast(picked), "doc_id").collect()
     return [(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))]
