@@ -5,8 +5,8 @@ dense id sequence) or partitioned by one hot key (a posting re-crawled
 millions of times) makes Spark send every affected row to a single task.
 These operators split the order into value buckets instead:
 
-1. ``bucket = (order - lo) div width`` for a width chosen so that a bucket
-   holds about ``rows_per_bucket`` rows when values are spread evenly;
+1. quantiles of the order column cut it into buckets of about
+   ``rows_per_bucket`` rows, wherever the values lie;
 2. the window runs inside each bucket (or each key and bucket);
 3. a per-bucket summary, one row per bucket, carries state across bucket
    boundaries through a window over that small table;
@@ -38,41 +38,60 @@ BROADCAST_SUMMARY_ROWS = 200_000
 _BUCKET = "_bucket"
 
 
+def _constant_array(values: Sequence[int | float], kind: str) -> Column:
+    """A constant array from one literal, which Catalyst folds once per query however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 @dataclass(frozen=True)
 class Buckets:
-    """Value buckets over an integral order column."""
+    """Buckets over an integral order column: each begins at one of ``cuts``, the first before them."""
 
     column: str
-    lo: int
-    width: int
-    n_buckets: int
+    cuts: tuple[int, ...] = ()
+
+    @property
+    def n_buckets(self) -> int:
+        return len(self.cuts) + 1
 
     def expr(self) -> Column:
-        """The bucket number of each row."""
-        return F.expr(f"(`{self.column}` - {self.lo}) div {self.width}")
+        """The bucket number of each row: how many cuts are at or below its value.
+
+        A binary search over the cuts, so that many buckets cost little more
+        than few. NULL sorts first and falls into the first bucket.
+        """
+        if not self.cuts:
+            return F.lit(0)
+        cuts = _constant_array(self.cuts, "bigint")
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(self.cuts).bit_length()))])
+        value = F.col(self.column)
+        return F.aggregate(
+            steps,
+            F.lit(0),
+            lambda below, step: F.when(F.get(cuts, below + step - 1) <= value, below + step).otherwise(below),
+        )
 
 
 def plan_buckets(
     df: DataFrame, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> Buckets:
-    """Choose value buckets over the integral column ``column`` of ``df``.
+    """Choose buckets of about equally many rows over the integral column ``column`` of ``df``.
 
-    Runs one small global aggregate (min, max, count); nothing but those
-    three numbers reaches the driver. There are at least as many buckets as
-    the cluster has cores (when there are that many rows), so a small input
-    still runs in parallel and leaves its output spread for the steps after
-    it; large inputs get one bucket per ``rows_per_bucket`` rows.
+    Two small aggregates over that column: the row count, then approximate
+    quantiles; only the cuts reach the driver. There are at least as many
+    buckets as the cluster has cores (when there are that many rows), so a
+    small input still runs in parallel and leaves its output spread for the
+    steps after it; large inputs get one bucket per ``rows_per_bucket`` rows.
     """
-    row = df.agg(
-        F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")
-    ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
-        return Buckets(column, 0, 1, 1)
+    n = df.agg(F.count(column)).first()[0]
     cores = df.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(1, math.ceil(n / rows_per_bucket), min(cores, n))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    return Buckets(column, int(lo), int(width), n_buckets)
+    n_buckets = max(math.ceil(n / rows_per_bucket), min(cores, n))
+    if n_buckets < 2:
+        return Buckets(column)
+    shares = _constant_array([i / n_buckets for i in range(1, n_buckets)], "double")
+    # An error of at most a twentieth of a bucket at either end.
+    cuts = df.agg(F.percentile_approx(column, shares, max(10_000, 20 * n_buckets))).first()[0]
+    return Buckets(column, tuple(sorted(set(cuts))))
 
 
 def _join_summary(df: DataFrame, summary: DataFrame, on: list[str], n_rows: int) -> DataFrame:

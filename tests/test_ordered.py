@@ -10,6 +10,7 @@ from rentlens.operators.ordered import (
     dense_sequence,
     forward_fill,
     number_and_next,
+    plan_buckets,
     previous_in_group,
     running_max_before,
 )
@@ -87,3 +88,25 @@ def test_number_and_next_with_hot_key(spark):
     for k, seqs in by_key.items():
         for i, seq in enumerate(seqs):
             assert got[seq] == (i + 1, seqs[i + 1] if i + 1 < len(seqs) else None)
+
+
+def test_buckets_follow_the_data(spark):
+    """Half the values near 1, half near 10^12, and one key with a third of the rows."""
+    rows = [(i if i % 2 else 10**12 + i, "hot" if i % 3 == 0 else f"k{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "seq long, k string")
+    plan = plan_buckets(df, "seq", rows_per_bucket=300)
+    sizes = df.groupBy(plan.expr().alias("b")).agg(F.count("*").alias("n"), F.count_if(F.col("k") == "hot").alias("hot"))
+    sizes = sizes.collect()
+    assert len(sizes) == plan.n_buckets == 20
+    assert max(r["n"] for r in sizes) <= 2 * 300
+    assert all(r["hot"] for r in sizes)
+
+
+def test_buckets_keep_order_with_ties_nulls_and_no_rows(spark):
+    df = spark.createDataFrame([(v,) for v in [None, 5, 5, 5, 5, 5, 1, -3, 9, None]], "seq long")
+    plan = plan_buckets(df, "seq", rows_per_bucket=1)
+    got = df.select("seq", plan.expr().alias("b")).collect()
+    rows = sorted(got, key=lambda r: (r["seq"] is not None, r["seq"] or 0))
+    assert [r["b"] for r in rows] == sorted(r["b"] for r in rows)
+    assert len({r["b"] for r in got if r["seq"] == 5}) == 1
+    assert plan_buckets(df.filter("seq > 100"), "seq").n_buckets == 1
