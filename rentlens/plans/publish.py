@@ -7,11 +7,13 @@ From one snapshot of the merged store it builds ``house``, ``post``,
    documents, observed before any filter) and the cleaned listings are
    built from that copy and written once, so every table derives from the
    same consistent result and nothing upstream is recomputed;
-2. parents (``house``, ``amenity``) are published before children (``post``,
-   ``post_amenity``), and children are built from the published parents;
-3. ``post_amenity`` fails the job if any column holds NULL;
-4. primary-key, foreign-key and not-null reports over the published tables
-   are written beside them.
+2. all four tables are staged beside that copy, children built from the
+   staged parents; a NULL in any column of ``post_amenity`` fails the job
+   here, with the published tables untouched;
+3. primary-key, foreign-key and not-null reports over the staged tables are
+   written beside them;
+4. the staged tables replace the published ones, parents (``house``,
+   ``amenity``) before children (``post``, ``post_amenity``).
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from rentlens.operators.quality import (
 )
 from rentlens.plans import listing as L
 from rentlens.session import work_path
-from rentlens.sources.sinks import write_table
+from rentlens.sources.sinks import publish_tables, write_table
 
 PRIMARY_KEYS = {
     "house": ["house_id"],
@@ -48,6 +50,7 @@ FOREIGN_KEYS = [
 ]
 
 TABLE_ORDER = ["house", "post", "amenity", "post_amenity"]
+PUBLISH_ORDER = ["house", "amenity", "post", "post_amenity"]
 
 
 def pk_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -105,32 +108,26 @@ def refresh(
     L.clean(spark.read.parquet(snap_path)).write.mode("overwrite").parquet(listings_path)
     listings = spark.read.parquet(listings_path)
 
-    def published(name: str) -> DataFrame:
-        if fmt == "jdbc":
-            return spark.read.format("jdbc").options(url=target, dbtable=name, **(options or {})).load()
-        return spark.read.parquet(os.path.join(target, name))
+    tables: dict[str, DataFrame] = {}
 
-    counts = {}
-    counts["house"] = write_table(L.house_dimension(listings), "house", target, fmt, options)
-    amenity = L.amenity_dimension(spark, lexicon)
-    counts["amenity"] = write_table(amenity, "amenity", target, fmt, options)
-    house = published("house")
-    amenity = published("amenity")
-
-    post = L.post_facts(L.attach_house(listings, house))
-    counts["post"] = write_table(post, "post", target, fmt, options)
-    post = published("post")
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(staging, "tables")
+        write_table(df, name, path)
+        tables[name] = spark.read.parquet(os.path.join(path, name))
+        return tables[name]
 
+    house = stage("house", L.house_dimension(listings))
+    amenity = stage("amenity", L.amenity_dimension(spark, lexicon))
+    post = stage("post", L.post_facts(L.attach_house(listings, house)))
     n_keywords = sum(len(v) for v in lexicon.values())
     bridge = L.post_amenity_bridge(L.amenity_tags(post, lexicon), amenity, n_keywords)
-    bridge = enforce_not_null(bridge, ["post_id", "amenity_id", "amenity_name"], "post_amenity")
-    counts["post_amenity"] = write_table(bridge, "post_amenity", target, fmt, options)
+    stage("post_amenity", enforce_not_null(bridge, ["post_id", "amenity_id", "amenity_name"], "post_amenity"))
 
-    tables = {t: published(t) for t in TABLE_ORDER}
     checks = os.path.join(staging, "checks")
     pk_report(tables).write.mode("overwrite").parquet(os.path.join(checks, "primary_keys"))
     fk_report(tables).write.mode("overwrite").parquet(os.path.join(checks, "foreign_keys"))
     not_null_summary(tables).write.mode("overwrite").parquet(os.path.join(checks, "not_null"))
+    counts = dict(publish_tables([(t, tables[t]) for t in PUBLISH_ORDER], target, fmt, options))
     return [(t, counts[t]) for t in TABLE_ORDER], n_loaded
 
 

@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentlens.plans import listing, publish
@@ -62,3 +63,18 @@ def test_scan_documents_reads_json_store_with_fixed_schema(spark, sf0001, scratc
     back = scan_documents(spark, path, fmt="json", schema=STORE_SCHEMA)
     assert back.schema == STORE_SCHEMA
     assert _same(back, store)
+
+
+def test_a_tag_without_amenity_fails_before_publishing(spark, sf0001, scratch, monkeypatch):
+    snap = listing.snapshot(spark, sf0001)
+    target = os.path.join(scratch, "out")
+    publish.refresh(spark, snap, target, os.path.join(scratch, "s1"))
+    before = {t: spark.read.parquet(os.path.join(target, t)).inputFiles() for t in publish.TABLE_ORDER}
+
+    bridge = spark.read.parquet(os.path.join(target, "post_amenity"))
+    used = bridge.first()["amenity_name"]
+    whole = listing.amenity_dimension
+    monkeypatch.setattr(listing, "amenity_dimension", lambda *a: whole(*a).filter(F.col("amenity_name") != used))
+    with pytest.raises(Exception, match="post_amenity"):
+        publish.refresh(spark, snap, target, os.path.join(scratch, "s2"))
+    assert before == {t: spark.read.parquet(os.path.join(target, t)).inputFiles() for t in publish.TABLE_ORDER}
