@@ -228,8 +228,9 @@ def daily_new_postings(spark: SparkSession, root: str) -> DataFrame:
 def stale_listings(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Stored postings the crawler has not seen for ``days`` days."""
     t = _tables(spark, root)
-    snap = L.snapshot(spark, root).filter(F.col("Posting_id").isNotNull()).select("Posting_id", "crawl_seq")
     items = t.listing_items.filter(F.col("Posting_id").isNotNull())
+    writes = t.listing_store.select("Posting_id", "crawl_seq").unionByName(items.select("Posting_id", "crawl_seq"))
+    snap = writes.filter(F.col("Posting_id").isNotNull()).groupBy("Posting_id").agg(F.max("crawl_seq").alias("crawl_seq"))
     last = items.groupBy("Posting_id").agg(F.max("crawled_at").alias("last_crawled_at"))
     newest = t.listing_items.agg(F.max(F.unix_micros("crawled_at")).alias("t")).first()["t"]
     joined = snap.join(last, "Posting_id", "left")

@@ -60,6 +60,24 @@ LISTING_COLUMNS = [
     "first_seq",
 ]
 
+# The raw fields behind each clean column that needs no fill.
+RAW_SOURCES = {
+    "post_id": ["Posting_id"],
+    "title": ["Title"],
+    "address": ["Address"],
+    "street": ["Street", "Address"],
+    "ward": ["Ward"],
+    "district": ["District"],
+    "city": ["City"],
+    "rental_price": ["Rental_price"],
+    "room_area": ["Room_area"],
+    "poster": ["poster"],
+    "publish_date": ["Posting_date"],
+    "type_listing": ["Type_of_listing"],
+    "views": ["View"],
+    "content": ["Describe"],
+}
+
 # Listing order used by the fill and the house ids: creation order, then id.
 LISTING_ORDER = ["first_seq", "post_id"]
 
@@ -85,17 +103,12 @@ def feed_latest(items: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean(snap: DataFrame, rows_per_bucket: int | None = None, materialize: bool = True) -> DataFrame:
-    """The cleaning chain over a store snapshot.
+def parse(snap: DataFrame) -> DataFrame:
+    """The cleaned listings of a store snapshot, room counts not yet filled.
 
     Order matters: the street falls back to the address before anything is
-    filtered; rows without district, ward or poster are dropped before the
-    room counts are filled from earlier listings; administrative words are
-    stripped before the street is title-cased.
-
-    With ``materialize`` the parsed rows are checkpointed (to the session's
-    shared checkpoint folder) before the fill, whose bucket planning and fill
-    passes then read that copy instead of re-running the merge.
+    filtered, and administrative words are stripped before the street is
+    title-cased. Rows without district, ward or poster are dropped.
     """
     parsed = snap.select(
         F.col("Posting_id").alias("post_id"),
@@ -118,11 +131,11 @@ def clean(snap: DataFrame, rows_per_bucket: int | None = None, materialize: bool
     ).filter(
         F.col("district").isNotNull() & F.col("ward").isNotNull() & F.col("poster").isNotNull()
     )
-    typed = parsed.select(
+    return parsed.select(
         "post_id",
         "title",
         "address",
-        tx.strip_terms("street", vocab.STREET_TERMS).alias("street"),
+        tx.title_case(tx.strip_terms("street", vocab.STREET_TERMS)).alias("street"),
         tx.strip_terms("ward", vocab.WARD_TERMS).alias("ward"),
         tx.strip_terms("district", vocab.DISTRICT_TERMS).alias("district"),
         "city",
@@ -137,14 +150,38 @@ def clean(snap: DataFrame, rows_per_bucket: int | None = None, materialize: bool
         "content",
         "first_seq",
     )
+
+
+def clean(snap: DataFrame, rows_per_bucket: int | None = None, materialize: bool = True) -> DataFrame:
+    """The cleaning chain over a store snapshot: :func:`parse`, then the fill.
+
+    Missing room counts come from earlier kept listings. With ``materialize``
+    the parsed rows are checkpointed (to the session's shared checkpoint
+    folder) before the fill, whose bucket planning and fill passes then read
+    that copy instead of re-running the merge.
+    """
+    typed = parse(snap)
     if materialize:
         shared_dir(typed.sparkSession)
         typed = typed.checkpoint()
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     filled = forward_fill(typed, ["num_bedrooms", "num_toilets"], LISTING_ORDER, **kwargs)
-    return filled.select(
-        *[tx.title_case("street").alias("street") if c == "street" else F.col(c) for c in LISTING_COLUMNS]
-    )
+    return filled.select(LISTING_COLUMNS)
+
+
+def listing_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Some columns of the cleaned listings, for reports that use no room counts.
+
+    Only the raw fields behind ``columns`` and the row filter are read and
+    merged, and nothing is filled or written.
+    """
+    t = CrawlTables(spark, root)
+    wanted = {"Posting_id"}.union(*[RAW_SOURCES[c] for c in (*columns, "district", "ward", "poster")])
+    fields = [f for f in vocab.RAW_FIELDS if f in wanted]
+    snap = upsert_latest(t.listing_store, t.listing_items, "Posting_id", "crawl_seq", fields)
+    absent = [f for f in t.listing_items.schema if f.name in vocab.RAW_FIELDS and f.name not in wanted]
+    snap = snap.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in absent])
+    return parse(snap).select(*columns)
 
 
 # ---------------------------------------------------------------- house

@@ -40,7 +40,7 @@ def rent_stats(listings: DataFrame) -> DataFrame:
 
 def rent_stats_by_district(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rent statistics per city and district."""
-    return rent_stats(L.model(spark, root).listings)
+    return rent_stats(L.listing_columns(spark, root, *DISTRICT, "rental_price"))
 
 
 def rent_by_district_bedrooms(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def rent_by_district_bedrooms(spark: SparkSession, root: str) -> DataFrame:
 
 def price_per_m2_by_ward(spark: SparkSession, root: str) -> DataFrame:
     """Mean monthly rent per square metre in each ward."""
-    lst = L.model(spark, root).listings
+    lst = L.listing_columns(spark, root, *DISTRICT, "ward", "rental_price", "room_area")
     usable = lst.filter(F.col("rental_price").isNotNull() & (F.col("room_area") > 0))
     return usable.groupBy("city", "district", "ward").agg(
         F.count("*").alias("n"),
@@ -72,7 +72,8 @@ def price_per_m2_by_ward(spark: SparkSession, root: str) -> DataFrame:
 
 def listings_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Post counts, mean rent and mean views per listing type."""
-    post = L.model(spark, root).post
+    lst = L.listing_columns(spark, root, "type_listing", "rental_price", "views")
+    post = lst.withColumn("views", tx.strict_int("views"))
     return post.groupBy("type_listing").agg(
         F.count("*").alias("n_posts"),
         F.count("rental_price").alias("n_priced"),
@@ -99,7 +100,7 @@ def poster_activity(spark: SparkSession, root: str, top: int = 100) -> DataFrame
 
 def top_viewed_per_district(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` most viewed posts of each city and district."""
-    lst = L.model(spark, root).listings
+    lst = L.listing_columns(spark, root, *DISTRICT, "post_id", "views")
     viewed = lst.select(*DISTRICT, "post_id", tx.strict_int("views").alias("views")).filter(
         F.col("views").isNotNull() & F.col("post_id").isNotNull()
     )
@@ -144,7 +145,7 @@ def posting_month(date_text) -> F.Column:
 
 def monthly_new_listings(spark: SparkSession, root: str) -> DataFrame:
     """New listings per city and month of the posting date shown on the page."""
-    lst = L.model(spark, root).listings
+    lst = L.listing_columns(spark, root, "city", "publish_date")
     return lst.groupBy("city", posting_month("publish_date").alias("month")).agg(
         F.count("*").alias("n_posts")
     )
@@ -235,7 +236,7 @@ def amenity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_posters(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct posters per city (HyperLogLog++, about 1% error)."""
-    lst = L.model(spark, root).listings
+    lst = L.listing_columns(spark, root, "city", "poster")
     return lst.groupBy("city").agg(
         F.count("*").alias("n_posts"),
         F.approx_count_distinct("poster", rsd).alias("approx_posters"),
@@ -244,7 +245,7 @@ def approx_distinct_posters(spark: SparkSession, root: str, rsd: float = 0.01) -
 
 def approx_rent_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of monthly rent per city and district."""
-    lst = L.model(spark, root).listings
+    lst = L.listing_columns(spark, root, *DISTRICT, "rental_price")
     g = lst.groupBy(*DISTRICT).agg(
         F.count("rental_price").alias("n_priced"),
         F.percentile_approx("rental_price", [0.25, 0.5, 0.75], accuracy).alias("_q"),
@@ -260,7 +261,7 @@ def approx_rent_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000
 
 def rent_outliers(spark: SparkSession, root: str, factor: int = 10) -> DataFrame:
     """Listings whose rent is more than ``factor`` times above or below the district median."""
-    lst = L.model(spark, root).listings
+    lst = L.listing_columns(spark, root, *DISTRICT, "post_id", "rental_price")
     median = discrete_quantile(lst, DISTRICT, "rental_price", 0.5, "median_price")
     priced = lst.filter(F.col("post_id").isNotNull() & F.col("rental_price").isNotNull())
     joined = _null_safe_join(priced.select("post_id", *DISTRICT, "rental_price"), median, DISTRICT)
@@ -282,7 +283,7 @@ def sample_listings_per_district(spark: SparkSession, root: str, k: int = 5, see
     post_id); the ``k`` smallest keys of each group form a uniform sample
     of its ``k``-subsets.
     """
-    lst = L.model(spark, root).listings.filter(F.col("post_id").isNotNull())
+    lst = L.listing_columns(spark, root, *DISTRICT, "post_id").filter(F.col("post_id").isNotNull())
     keyed = lst.select(*DISTRICT, "post_id", F.xxhash64(F.lit(seed), "post_id").alias("_key"))
     ranked = top_k_per_group(
         keyed, DISTRICT, [F.col("_key").asc(), F.col("post_id").asc()], k, F.col("post_id")
