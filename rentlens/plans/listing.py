@@ -26,7 +26,8 @@ from rentlens.functions import text as tx
 from rentlens.operators.latest import latest_per_key, upsert_latest
 from rentlens.operators.ordered import dense_sequence, forward_fill, plan_buckets, ranked_key
 from rentlens.operators.partitioning import spread
-from rentlens.session import shared_dir
+from rentlens.session import shared_dir, work_path
+from rentlens.sources.sinks import commit_version, latest_version
 from rentlens.sources.tables import CrawlTables
 
 HOUSE_KEYS = [
@@ -95,6 +96,19 @@ def snapshot(spark: SparkSession, root: str) -> DataFrame:
     return merge_store(t.listing_store, t.listing_items)
 
 
+def merge_into_versions(spark: SparkSession, store: DataFrame, items: DataFrame, base: str) -> DataFrame:
+    """Merge ``items`` into the newest complete store version under ``base`` and commit the next.
+
+    ``store`` is the start where no version exists yet. What a failed run wrote
+    without committing is never read, and merging the same items again changes
+    no document. Returns the new version.
+    """
+    last = latest_version(spark, base)
+    current = spark.read.parquet(last[1]) if last else store
+    version = last[0] + 1 if last else 0
+    return spark.read.parquet(commit_version(spark, merge_store(current, items), base, version))
+
+
 def feed_latest(items: DataFrame) -> DataFrame:
     """Latest item of each Posting_id in the feed alone, with its first sighting."""
     return latest_per_key(items, "Posting_id", "crawl_seq", list(vocab.RAW_FIELDS))
@@ -396,8 +410,9 @@ def model(spark: SparkSession, root: str) -> ListingModel:
 
 
 def upsert_listing_store(spark: SparkSession, root: str) -> DataFrame:
-    """The document store after merging the whole item feed into it."""
-    return snapshot(spark, root)
+    """The document store after merging the whole item feed into it, written as a complete version."""
+    t = CrawlTables(spark, root)
+    return merge_into_versions(spark, t.listing_store, t.listing_items, work_path(spark, "listing-store"))
 
 
 def latest_listing_per_post(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentlens.plans import listing, publish
 from rentlens.sources.sinks import commit_version, latest_version, publish_tables, version_before
+from rentlens.sources.tables import read_table
 
 
 def _same(a, b):
@@ -55,7 +56,7 @@ def test_snapshot_versions(spark, scratch):
 
 
 def test_scan_documents_reads_json_store_with_fixed_schema(spark, sf0001, scratch):
-    from rentlens.sources.tables import STORE_SCHEMA, read_table, scan_documents
+    from rentlens.sources.tables import STORE_SCHEMA, scan_documents
 
     store = read_table(spark, sf0001, "listing_store")
     path = os.path.join(scratch, "store_json")
@@ -78,3 +79,21 @@ def test_a_tag_without_amenity_fails_before_publishing(spark, sf0001, scratch, m
     with pytest.raises(Exception, match="post_amenity"):
         publish.refresh(spark, snap, target, os.path.join(scratch, "s2"))
     assert before == {t: spark.read.parquet(os.path.join(target, t)).inputFiles() for t in publish.TABLE_ORDER}
+
+
+def test_store_versions_survive_replays_and_uncommitted_writes(spark, sf0001, scratch):
+    base = os.path.join(scratch, "store")
+    store, items = (read_table(spark, sf0001, t) for t in ("listing_store", "listing_items"))
+    middle = items.agg(F.percentile_approx("crawl_seq", 0.5)).first()[0]
+    early, late = items.filter(F.col("crawl_seq") <= middle), items.filter(F.col("crawl_seq") > middle)
+
+    listing.merge_into_versions(spark, store, early, base)
+    # a run that stopped between writing its version and committing it
+    spark.range(3).write.parquet(os.path.join(base, "v000000000001"))
+    assert latest_version(spark, base)[0] == 0
+    merged = listing.merge_into_versions(spark, store, late, base)
+    assert _same(merged, listing.merge_store(store, items))
+
+    replayed = listing.merge_into_versions(spark, store, late, base)
+    assert latest_version(spark, base)[0] == 2
+    assert _same(replayed, merged)
