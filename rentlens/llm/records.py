@@ -133,7 +133,7 @@ def frame(docs: list[int | None], ids: list[np.ndarray], wide: bool) -> tuple[by
     return out.tobytes(), starts
 
 
-def unframe(content: bytes, wide: bool) -> Iterator[tuple[int | None, np.ndarray]]:
+def unframe(content: bytes | pa.Buffer, wide: bool) -> Iterator[tuple[int | None, np.ndarray]]:
     """Document id and token ids of every record; fails where a check does not hold."""
     words = np.frombuffer(content, "<u4")
     heads, data, checks, at = [], [], [], 0
@@ -222,36 +222,35 @@ def read_records(spark: SparkSession, path: str, wide: bool = False) -> DataFram
 
     Also ``start``, the number of ids in all documents before it.
     """
-    schema = "file string, place long, doc_id long, before long, n_tokens long, ids binary"
     index = spark.read.parquet(f"{path}/index")
-    if index.isEmpty():
-        return spark.createDataFrame([], f"{schema}, start long")
+    # One row per file: a small table, so a running total in one task is cheap.
+    totals = index.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _file_system(f"{path}/data")
         for batch in batches:
-            for name, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-                before, rows = 0, []
-                for place, (doc, ids) in enumerate(unframe(content.as_buffer(), wide)):
-                    rows.append((name.rpartition("/")[2], place, doc, before, len(ids), ids.astype("<u4").tobytes()))
-                    before += len(ids)
+            for name, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist(), strict=True):
+                with store.open_input_file(f"{folder}/{name}") as f:
+                    content = f.read_buffer()
+                rows = []
+                for place, (doc, ids) in enumerate(unframe(content, wide)):
+                    rows.append((name, place, doc, start, len(ids), ids.astype("<u4").tobytes()))
+                    start += len(ids)
                     if len(rows) == 1000:
                         yield _rows(rows)
                         rows = []
                 if rows:
                     yield _rows(rows)
 
-    files = spark.read.format("binaryFile").load(f"{path}/data/*.records").select("path", "content")
-    # One row per file: a small table, so a running total in one task is cheap.
-    totals = index.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start"))
-    parsed = files.mapInArrow(parse, schema)
-    # Broadcast: without it all ids would be shuffled to meet a few bytes per file.
-    return parsed.join(F.broadcast(totals), "file").withColumn("start", F.col("file_start") + F.col("before")).drop("file_start")
+    # Tasks get names and open the files themselves, so that no file passes through the JVM as one value.
+    files = totals.repartition(max(1, index.select("file").distinct().count()), "file")
+    return files.mapInArrow(parse, "file string, place long, doc_id long, start long, n_tokens long, ids binary")
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    types = {"file": pa.string(), "place": pa.int64(), "doc_id": pa.int64(), "before": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
+    types = {"file": pa.string(), "place": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
     return pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types.values(), strict=True)], names=list(types)
     )
