@@ -69,15 +69,23 @@ class Benchmark:
         return out / np.maximum(norm, 1e-9)[:, None]
 
     def set_weights(self, words: int, counts: dict[int, int]) -> None:
-        """Inverse passage frequencies; words in many passages say nothing about an item.
+        """Inverse passage frequencies; words in many passages say little about an item.
+
+        They have no weight, except for the rarest third of each item passage: an item that
+        is itself widespread makes all its words common, and must still be found.
 
         Passages overlap by half, so a word lies in two. One that is there twice counts
         twice, which matters only to words that are too common anyhow.
         """
+        own, _, _ = self.rows(pa.array([" ".join(w) for _, w in self.items], pa.string()))
         passages = words / STRIDE + 1
         n = np.array([counts.get(i, 0) for i in range(len(self.terms))]) * (WINDOW // STRIDE)
         weight = np.log((passages + 1) / (np.minimum(n, passages) + 1)) + 1
-        self.weight = np.where(n <= max(20, self.common * passages), weight, 0).astype(np.float32)
+        often = np.where(own >= 0, n[own], np.inf)
+        third = np.sort(often, axis=1)[np.arange(len(own)), ((own >= 0).sum(axis=1) - 1) // 3]
+        kept = n <= max(20, self.common * passages)
+        kept[own[(own >= 0) & (often <= third[:, None])]] = True
+        self.weight = np.where(kept, weight, 0).astype(np.float32)
 
     def set_basis(self, sketch: np.ndarray) -> None:
         """An orthonormal basis of the sketch spans the leading singular vectors."""
@@ -173,8 +181,7 @@ def find(
     A passage within cosine ``near`` of an item's is compared with the whole item: the
     longest common subsequence must cover ``least_common`` of the item's words, and
     ``least_answer`` of the last sentence's words must be there. Texts that are NULL or
-    empty hold no item; equal rows of ``docs`` each give their own. Items without any
-    rarer word can't be found.
+    empty hold no item; equal rows of ``docs`` each give their own.
     """
 
     def answers(item: list[str]) -> set[str]:

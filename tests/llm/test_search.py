@@ -103,3 +103,14 @@ def test_paraphrased_benchmark_items(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(20)}
     assert decontaminate.contaminated(table, benchmark.limit(0)).count() == 0
     assert decontaminate.contaminated(table.limit(0), benchmark).count() == 0
+
+
+def test_widespread_benchmark_items(spark):
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(4000)]
+    items = [" ".join(rng.choice(words, 30)) for _ in range(20)]
+    docs = [" ".join(rng.choice(words, 150)) + (f" {items[0]} " if i % 2 else " ") + " ".join(rng.choice(words, 50)) for i in range(400)]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.contaminated(table, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 0) for i in range(1, 400, 2)}
