@@ -1,8 +1,8 @@
 """Documents that hold benchmark items, word for word or paraphrased.
 
 Documents are cut into overlapping passages, weighted by TF-IDF over the rarer words of
-the benchmark. A distributed randomised singular value decomposition of these passages
-gives a latent space, in which passages close to an item's by cosine are candidates. For
+the benchmark. Distributed randomised singular value decompositions of these passages
+give latent spaces, in which passages close to an item's by cosine are candidates. For
 them the longest common subsequence of words with the item, and whether the item's
 answer is there, decide.
 
@@ -35,15 +35,62 @@ def common_length(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
+class Space:
+    """A latent space for some of the items' passages, over the weighted words in them."""
+
+    def __init__(self, own: np.ndarray, owner: np.ndarray, weight: np.ndarray, rank: int, seed: int) -> None:
+        """``own`` holds the passages' words by their number in the benchmark, ``owner`` the item of each."""
+        terms = np.setdiff1d(own, np.flatnonzero(np.append(weight, 0) == 0))
+        terms = terms[terms >= 0]
+        self.number = np.full(len(weight) + 1, -1, np.int32)
+        self.number[terms] = np.arange(len(terms))
+        self.own, self.owner = self.number[own], owner
+        self.weight = weight[terms]
+        self.table = np.random.default_rng(seed).normal(size=(len(terms), rank)).astype(np.float32)
+
+    def rows(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which passages have words of this space, and those words by their number in it (-1: none)."""
+        own = self.number[terms]
+        some = np.flatnonzero((own >= 0).any(axis=1))
+        return some, own[some]
+
+    def vectors(self, terms: np.ndarray) -> np.ndarray:
+        """The TF-IDF vectors of passages, scaled to length 1, times ``table``."""
+        table = self.table * self.weight[:, None]
+        out = np.zeros((len(terms), table.shape[1]), np.float32)
+        for column in terms.T:
+            some = np.flatnonzero(column >= 0)
+            out[some] += table[column[some]]
+        norm = np.sqrt((np.append(self.weight, np.float32(0))[terms] ** 2).sum(axis=1))
+        return out / np.maximum(norm, 1e-9)[:, None]
+
+    def settle(self, sketch: np.ndarray) -> None:
+        """From the sketch of the corpus to cosines with the space's own passages, which ``vectors`` gives from then on.
+
+        An orthonormal basis of the sketch spans the leading singular vectors. The own
+        passages belong to the matrix too, so that one never seen in the corpus has a place.
+        """
+        own = outer(self.own, self.weight, self.vectors(self.own))
+        self.table = np.linalg.qr(sketch + max(1.0, float(np.abs(sketch).max(initial=0))) * own)[0].astype(np.float32)
+        at = self.vectors(self.own)
+        self.table = self.table @ (at / np.maximum(np.linalg.norm(at, axis=1, keepdims=True), 1e-9)).T
+
+
 class Benchmark:
-    """Items, the words that mark them, and their places in the latent space."""
+    """Items, the words that mark them, and the latent spaces of their passages.
 
-    def __init__(self, items: list[tuple[int | None, str]], common: float = 0.01, rank: int = 256, seed: int = 3) -> None:
+    A space of fixed rank holds only so many passages before copies of them fall short in
+    it. So every ``together`` passages have a space of their own.
+    """
+
+    def __init__(
+        self, items: list[tuple[int | None, str]], common: float = 0.01, rank: int = 256, together: int = 200, seed: int = 3
+    ) -> None:
         self.items = [(i, w) for i, text in items if (w := _words(text or ""))]
         self.terms = pa.array(sorted({w for _, words in self.items for w in words}), pa.string())
-        self.common, self.rank = common, rank
+        self.common, self.rank, self.together, self.seed = common, rank, together, seed
         self.weight = np.ones(len(self.terms), np.float32)
-        self.basis = np.random.default_rng(seed).normal(size=(len(self.terms), rank)).astype(np.float32)
+        self.spaces: list[Space] = []
 
     def places_of(self, words: pa.Array) -> np.ndarray:
         """Which benchmark word each word is; -1 for none, or one too common to have a weight."""
@@ -57,17 +104,6 @@ class Benchmark:
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = -1
         return terms, text, first
 
-    def vectors(self, terms: np.ndarray) -> np.ndarray:
-        """Passages in the latent space, scaled to the length of their TF-IDF vectors."""
-        table = np.vstack([self.basis * self.weight[:, None], np.zeros((1, self.rank), np.float32)])
-        weight = np.append(self.weight, np.float32(0))
-        out = np.zeros((len(terms), self.rank), np.float32)
-        for column in terms.T:
-            some = column >= 0
-            out[some] += table[column[some]]
-        norm = np.sqrt((weight[terms] ** 2).sum(axis=1))
-        return out / np.maximum(norm, 1e-9)[:, None]
-
     def set_weights(self, words: int, counts: dict[int, int]) -> None:
         """Inverse passage frequencies; words in many passages say little about an item.
 
@@ -77,7 +113,7 @@ class Benchmark:
         Passages overlap by half, so a word lies in two. One that is there twice counts
         twice, which matters only to words that are too common anyhow.
         """
-        own, _, _ = self.rows(pa.array([" ".join(w) for _, w in self.items], pa.string()))
+        own, owner, _ = self.rows(pa.array([" ".join(w) for _, w in self.items], pa.string()))
         passages = words / STRIDE + 1
         n = np.array([counts.get(i, 0) for i in range(len(self.terms))]) * (WINDOW // STRIDE)
         weight = np.log((passages + 1) / (np.minimum(n, passages) + 1)) + 1
@@ -86,14 +122,9 @@ class Benchmark:
         kept = n <= max(20, self.common * passages)
         kept[own[(own >= 0) & (often <= third[:, None])]] = True
         self.weight = np.where(kept, weight, 0).astype(np.float32)
-
-    def set_basis(self, sketch: np.ndarray) -> None:
-        """An orthonormal basis of the sketch spans the leading singular vectors."""
-        self.basis = np.linalg.qr(sketch)[0].astype(np.float32)
-        self.rank = self.basis.shape[1]
-        terms, self.owner, _ = self.rows(pa.array([" ".join(w) for _, w in self.items], pa.string()))
-        at = self.vectors(terms)
-        self.places = at / np.maximum(np.linalg.norm(at, axis=1, keepdims=True), 1e-9)
+        for a in range(0, len(own), self.together):
+            part = slice(a, a + self.together)
+            self.spaces.append(Space(own[part], owner[part], self.weight, self.rank, self.seed))
 
 
 def _counter(benchmark: Benchmark):
@@ -129,28 +160,32 @@ def outer(terms: np.ndarray, weight: np.ndarray, vectors: np.ndarray) -> np.ndar
 
 
 def _sketcher(benchmark: Benchmark):
-    """Sum what each task's passages add to the sketch; part by part, so that parts are summed apart."""
+    """Sum what each task's passages add to the sketches; part by part, so that parts are summed apart."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(benchmark.terms), benchmark.rank), np.float32)
+        totals = [np.zeros_like(space.table) for space in benchmark.spaces]
         for batch in text_slices(batches, 4 << 20):
             terms, _, _ = benchmark.rows(batch.column("text"))
-            total += outer(terms, benchmark.weight, benchmark.vectors(terms))
-        parts = [(k, pack(total[k : k + 500])) for k in range(0, len(total), 500)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _ in parts], pa.int64()), pa.array([p for _, p in parts], pa.binary())], names=["part", "total"]
-        )
+            for space, total in zip(benchmark.spaces, totals, strict=True):
+                _, own = space.rows(terms)
+                total += outer(own, space.weight, space.vectors(own))
+        for i, total in enumerate(totals):
+            parts = [(i, k, pack(total[k : k + 500])) for k in range(0, len(total), 500)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*parts, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                names=["space", "part", "total"],
+            )
 
     return sketch
 
 
 def _add(table: pa.Table) -> pa.Table:
     total = sum(unpack(t) for t in table["total"].to_pylist())
-    return pa.table({"part": table["part"][:1], "total": pa.array([pack(total)], pa.binary())})
+    return pa.table({"space": table["space"][:1], "part": table["part"][:1], "total": pa.array([pack(total)], pa.binary())})
 
 
 def learn(docs: DataFrame, benchmark: DataFrame, common: float = 0.01, rank: int = 256) -> Benchmark | None:
-    """Weights and latent space from all passages of ``docs`` and ``benchmark`` (item_id, text).
+    """Weights and latent spaces from all passages of ``docs`` and ``benchmark`` (item_id, text).
 
     None if the benchmark has no words.
     """
@@ -162,14 +197,14 @@ def learn(docs: DataFrame, benchmark: DataFrame, common: float = 0.01, rank: int
     counts = texts.mapInArrow(_counter(known), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     counted = {r["term"]: r["n"] for r in counts}
     known.set_weights(counted.pop(-1, 0), counted)
-    sums = texts.mapInArrow(_sketcher(known), "part long, total binary").groupBy("part").applyInArrow(_add, "part long, total binary")
-    sketch = np.zeros((len(known.terms), known.rank), np.float32)
+    kind = "space long, part long, total binary"
+    sums = texts.mapInArrow(_sketcher(known), kind).groupBy("space", "part").applyInArrow(_add, kind)
+    sketches = [np.zeros_like(space.table) for space in known.spaces]
     for row in sums.collect():
         total = unpack(row["total"])
-        sketch[row["part"] : row["part"] + len(total)] = total
-    # The items' own passages belong to the matrix too, so that one never seen in the corpus has a place.
-    own, _, _ = known.rows(pa.array([" ".join(w) for _, w in known.items], pa.string()))
-    known.set_basis(sketch + max(1.0, float(np.abs(sketch).max())) * outer(own, known.weight, known.vectors(own)))
+        sketches[row["space"]][row["part"] : row["part"] + len(total)] = total
+    for space, sketch in zip(known.spaces, sketches, strict=True):
+        space.settle(sketch)
     return known
 
 
@@ -192,12 +227,12 @@ def find(
             terms, text, first = known.rows(batch.column("text"))
             best: dict[tuple[int, int], tuple[float, float]] = {}
             words: dict[int, np.ndarray] = {}
-            for a in range(0, len(terms), 4096):
-                at = known.vectors(terms[a : a + 4096])
+            for space, a in ((s, a) for s in known.spaces for a in range(0, len(terms), 4096)):
+                some, own = space.rows(terms[a : a + 4096])
                 # Not divided by what is left of a passage in the latent space: one shared word is not close.
-                close = at @ known.places.T
+                close = space.vectors(own)
                 for p, q in zip(*np.nonzero(close >= near), strict=True):
-                    passage, item = a + p, known.owner[q]
+                    passage, item = a + some[p], space.owner[q]
                     doc = int(text[passage])
                     if best.get((doc, item), (0, 0))[1] >= 0.999:
                         continue

@@ -114,3 +114,14 @@ def test_widespread_benchmark_items(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontaminate.contaminated(table, benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 0) for i in range(1, 400, 2)}
+
+
+def test_more_benchmark_items_than_dimensions(spark):
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(20_000)]
+    items = [" ".join(rng.choice(words, 30)) for _ in range(1500)]
+    docs = [" ".join([*rng.choice(words, 20 + i % 16), item, *rng.choice(words, 40)]) for i, item in enumerate(items)]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.contaminated(table, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(1500)}
