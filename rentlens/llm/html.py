@@ -31,7 +31,9 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 _SPACE = re.compile(r"\s+")
 #: Elements whose content is no text of the page.
-_SILENT = set("script style noscript template svg math iframe object canvas head title textarea select option datalist".split())
+_SILENT = set("script style noscript template svg math iframe object canvas title textarea select option datalist".split())
+#: Their end tags. They are searched for directly, as code may hold what looks like another tag.
+_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in _SILENT}
 #: Elements within a line of text.
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output picture q ruby rt rp s "
@@ -39,7 +41,7 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same group closes.
-_CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_CLOSES = {"body": {"head"}, "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in class, id and role that name a part of a page.
 _NAMES = {
     "menu": "nav menu navbar breadcrumb breadcrumbs toc pagination pager tabs navigation skip",
@@ -106,14 +108,9 @@ def blocks(html: str) -> list[tuple[str, np.ndarray]]:
             out.append((line, x))
         linked = links = 0
 
-    at, silent, link_depth = 0, "", 0
-    for m in _TAG.finditer(html):
+    at, link_depth = 0, 0
+    while m := _TAG.search(html, at):
         closing, tag, attributes = m[1], (m[2] or "").lower(), m[3] or ""
-        if silent:
-            if not (closing and tag == silent):
-                continue
-            silent, at = "", m.end()
-            continue
         if m.start() > at:
             part = unescape(html[at : m.start()])
             text.append(part)
@@ -127,7 +124,8 @@ def blocks(html: str) -> list[tuple[str, np.ndarray]]:
         if tag == "br":
             text.append(" ")
         if tag in _SILENT and not closing and not attributes.endswith("/"):
-            silent = tag
+            over = _END[tag].search(html, at)
+            at = over.end() if over else len(html)
         elif tag not in _INLINE:
             end()
             if closing:
@@ -138,7 +136,7 @@ def blocks(html: str) -> list[tuple[str, np.ndarray]]:
                 while open_tags and open_tags[-1][0] in _CLOSES.get(tag, ()):
                     open_tags.pop()
                 open_tags.append((tag, _marks(attributes)))
-    if not silent and at < len(html):
+    if at < len(html):
         text.append(unescape(html[at:]))
     end()
     return out

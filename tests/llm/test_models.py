@@ -41,3 +41,9 @@ def test_article_extraction(spark):
     found = {r["page_id"]: r["text"] for r in html.main_texts(rows, model).collect()}
     text = body.replace("&amp;", "&")
     assert found == {1: f"Title of it\n\n{text}\n\n{text}", 2: "", None: "", 4: ""}
+
+
+def test_code_and_open_heads_hide_no_text():
+    code = "<script>for(i=0;i<n;i++)f(i)</script>"
+    for page in (f"<body>{code}<p>One</p>{code}<p>Two</p>", "<head><meta charset=utf-8><title>No</title><body><p>One</p><p>Two</p>"):
+        assert [line for line, _ in html.blocks(page)] == ["One", "Two"]
