@@ -69,7 +69,7 @@ class QualityModel:
     """A linear-chain conditional random field over lines, and the scale of its document means.
 
     Only documents are labelled; in training each line carries the label of its
-    document.
+    document. Long texts are cut into chains of ``lines`` lines there, and all of them count.
     """
 
     def __init__(self, examples: list[tuple[str, int]], steps: int = 300, lines: int = 60) -> None:
@@ -78,12 +78,9 @@ class QualityModel:
         made = [line_features(t) for t, _ in examples]
         label = np.array([float(y) for _, y in examples])
         share = np.where(label > 0, 0.5 / max(1, label.sum()), 0.5 / max(1, (1 - label).sum()))
-        rows = [m[0][:lines] for m in made]
+        chains = [(m[0][a : a + lines], y, w / len(m[0])) for m, y, w in zip(made, label, share, strict=True) for a in range(0, len(m[0]), lines)]
         self.w, self.step = fit(
-            rows,
-            [np.full(len(r), y) for r, y in zip(rows, label, strict=True)],
-            [np.full(len(r), w / len(r)) for r, w in zip(rows, share, strict=True)],
-            steps,
+            [r for r, _, _ in chains], [np.full(len(r), y) for r, y, _ in chains], [np.full(len(r), w) for r, _, w in chains], steps
         )
         self.scale, self.shift = 1.0, 0.0
         self._fit_scale(np.array(self.means(made)), label)

@@ -1,8 +1,9 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rentlens.llm import html, language, queries, toxicity
+from rentlens.llm import html, language, quality, queries, toxicity
 
 
 @pytest.mark.parametrize(("job", "label", "least"), [("document_quality", "quality", 0.97), ("document_toxicity", "toxic", 0.9)])
@@ -47,3 +48,10 @@ def test_code_and_open_heads_hide_no_text():
     code = "<script>for(i=0;i<n;i++)f(i)</script>"
     for page in (f"<body>{code}<p>One</p>{code}<p>Two</p>", "<head><meta charset=utf-8><title>No</title><body><p>One</p><p>Two</p>"):
         assert [line for line, _ in html.blocks(page)] == ["One", "Two"]
+
+
+def test_quality_learns_from_the_end_of_long_texts():
+    same = "A plain line of words.\n" * 70
+    good, bad = "The house has two rooms and a garden.\n" * 60, "$$ ## 99 %% 12 @@\n" * 60
+    model = quality.QualityModel([(same + good, 1), (same + bad, 0)] * 5)
+    assert np.diff(model.score([bad, good]))[0] > 0.5
