@@ -2,10 +2,9 @@
 
 Four kinds have a format of their own: e-mail addresses, IP addresses, payment card
 numbers and phone numbers. They are the seeds of a bootstrap. Every string that looks
-like an identifier forms an edge between itself and the words before it. Contexts are
-scored by the share of known personal data that follows them, strings by the contexts
-they occur in, and so on for some rounds; strings in contexts that end up trusted are
-personal data too, though no format describes them.
+like an identifier forms an edge between itself and the words before it. Contexts that mostly
+known personal data follow are trusted; all strings in them are personal data too, though
+no format describes them, and count as known in other contexts, until no more are found.
 
 Everything runs as Spark expressions, aggregations and windows.
 """
@@ -114,27 +113,28 @@ def _apart(rows: DataFrame) -> DataFrame:
     return rows.filter((F.col("kind") != OTHER) | ~clash).drop("upto", "following")
 
 
-def trusted_contexts(rows: DataFrame, rounds: int = 3, least_seeds: int = 5, trust: float = 0.8) -> DataFrame:
+def trusted_contexts(rows: DataFrame, least_seeds: int = 5, trust: float = 0.8) -> DataFrame:
     """Contexts that personal data follow in at least a share ``trust`` of the distinct strings after them.
 
-    ``rows`` has kind, value and context. A context also needs ``least_seeds``
-    different seeds after it.
+    ``rows`` has kind, value and context. Known are the strings of a fixed format and
+    those that another trusted context has; a context never vouches for its own. It also
+    needs ``least_seeds`` different known strings after it.
     """
-    edges = rows.filter("context <> ''").groupBy("context", "value").agg(
-        F.max((F.col("kind") != OTHER).cast("double")).alias("seed")
-    )
-    strings = edges.groupBy("value").agg(F.max("seed").alias("score"))
-    for k in range(rounds):
-        contexts = edges.join(strings, "value").groupBy("context").agg(
-            F.avg("score").alias("trust"), F.sum("seed").alias("seeds")
-        )
-        contexts = contexts.filter(F.col("seeds") >= least_seeds)
-        if k < rounds - 1:
-            reached = edges.join(contexts, "context", "left")
-            strings = reached.groupBy("value").agg(
-                F.greatest(F.max("seed"), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score")
-            )
-    return contexts.filter(F.col("trust") >= trust).select("context")
+    edges = rows.filter("context <> ''").groupBy("context", "value").agg(F.max(F.col("kind") != OTHER).alias("seed"))
+    edges = stored(edges, "contexts")
+    trusted, before = edges.select("context", F.lit(1).alias("own")).limit(0), 0
+    while True:
+        times = edges.join(trusted, "context").groupBy("value").agg(F.count("*").alias("times"))
+        reached = edges.join(times, "value", "left").join(trusted, "context", "left")
+        known = F.col("seed") | (F.coalesce("times", F.lit(0)) > F.coalesce("own", F.lit(0)))
+        shares = reached.groupBy("context").agg(F.avg(known.cast("double")).alias("share"), F.count_if(known).alias("seeds"))
+        # Contexts stay trusted, as what is known only grows: an equal number means the same ones.
+        found = shares.filter((F.col("share") >= trust) & (F.col("seeds") >= least_seeds))
+        trusted = stored(found.select("context", F.lit(1).alias("own")), "trusted-contexts")
+        now = trusted.count()
+        if now == before:
+            return trusted.select("context")
+        before = now
 
 
 def find(docs: DataFrame) -> DataFrame:

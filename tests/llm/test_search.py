@@ -125,3 +125,12 @@ def test_more_benchmark_items_than_dimensions(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontaminate.contaminated(table, benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(1500)}
+
+
+def test_contexts_are_trusted_by_other_contexts_only(spark):
+    # Made-up strings. Half of what follows "mixed" is known. "second" has only strings that "first" reveals, and one more.
+    rows = [("card", f"m{i}", "mixed") for i in range(6)] + [("other", f"n{i}", "mixed") for i in range(6)]
+    rows += [("card", f"c{i}", "first") for i in range(30)] + [("other", f"d{i}", "first") for i in range(6)]
+    rows += [("other", f"d{i}", "second") for i in range(6)] + [("other", "new", "second")]
+    found = personal_data.trusted_contexts(spark.createDataFrame(rows, "kind string, value string, context string"))
+    assert {r["context"] for r in found.collect()} == {"first", "second"}
