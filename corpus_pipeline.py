@@ -15,25 +15,43 @@ from rentlens.llm.queries import language_model, read, tokenizer_file
 from rentlens.llm.vocabulary import load
 
 
+_KEY = "_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of id and text, which tells rows apart where ids are missing or repeat."""
+    return docs.withColumn(_KEY, F.xxhash64("doc_id", "text"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """What operators read, with the hash as the id."""
+    return _keyed(docs).select(F.col(_KEY).alias("doc_id"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without letters, which are in no language; ``lang`` becomes the predicted language."""
-    found = language.identify(docs, language_model(docs)).select(F.col("doc_id").alias("_doc"), "lang_pred").distinct()
-    found = found.groupBy("_doc").agg(F.max("lang_pred").alias("lang_pred")).filter(F.col("lang_pred") != language.UNDETERMINED)
-    joined = docs.join(found, F.col("doc_id") == F.col("_doc"))
-    return joined.select(*(F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns))
+    found = language.identify(_by_key(docs), language_model(docs)).groupBy(F.col("doc_id").alias(_KEY)).agg(F.max("lang_pred").alias("_lang"))
+    joined = _keyed(docs).join(found.filter(F.col("_lang") != language.UNDETERMINED), _KEY)
+    return joined.select(*(F.col("_lang").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_distance=4)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id; a missing id comes last."""
+    groups = simhash.near_duplicates(_by_key(docs), shingle=4, max_distance=4)
+    groups = groups.groupBy(F.col("doc_id").alias(_KEY), "component_id").agg(F.count("*").alias("_copies"))
+    named = groups.join(_keyed(docs).select(_KEY, "doc_id").distinct(), _KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", _KEY, "_copies")).alias("first")
+    kept = stored(named.groupBy("component_id").agg(first).select(f"first.{_KEY}", "first._copies"), "kept")
+    joined = _keyed(docs).join(kept, _KEY)
+    # Only rows that repeat both id and text need to be compared.
+    repeated = joined.filter("_copies > 1").dropDuplicates([_KEY])
+    return joined.filter("_copies = 1").unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.contaminated(docs, read(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontaminate.contaminated(_by_key(docs), read(spark, root, "benchmark"))
+    return _keyed(docs).join(leaks.select(F.col("doc_id").alias(_KEY)).distinct(), _KEY, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
