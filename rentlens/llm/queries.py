@@ -11,7 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import bpe, decontaminate, html, language, learning, neighbours, personal_data, quality, records, simhash, toxicity, vocabulary
+from rentlens.llm import (
+    alignment,
+    bpe,
+    decontaminate,
+    html,
+    language,
+    learning,
+    neighbours,
+    personal_data,
+    quality,
+    records,
+    shards,
+    simhash,
+    toxicity,
+    vocabulary,
+)
 from rentlens.llm.common import fold
 from rentlens.session import work_path
 
@@ -125,3 +140,24 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return neighbours.search(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def shard_places(spark: SparkSession, root: str) -> DataFrame:
+    """Shuffle all documents into 40 shards of equal row counts; each row's size and checksum."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = shards.shuffle(docs, 40)
+    # Even row counts leave no stable place when a shard is added.
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Align byte-level and piece tokens in every document, and count their links."""
+    sides = (vocabulary.load(tokenizer_file(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.align(read(spark, root, "documents"), *sides)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -55,6 +55,11 @@ class RankVocabulary:
     def token_sizes(self) -> np.ndarray:
         return np.asarray(pa.compute.fill_null(pa.compute.binary_length(self.token_bytes), 0), dtype=np.int64)
 
+    @cached_property
+    def leading_space(self) -> np.ndarray:
+        """Whether each id's bytes begin with a space."""
+        return np.asarray(pa.compute.fill_null(pa.compute.starts_with(self.token_bytes, b" "), False))
+
     def encode(self, text: str) -> np.ndarray:
         return np.asarray(self._encoding.encode_to_numpy(text, disallowed_special=()), dtype=np.uint32)
 
@@ -92,8 +97,45 @@ class TokenizerVocabulary(RankVocabulary):
         )
 
 
+class PieceVocabulary(RankVocabulary):
+    """A model file of the sentencepiece library, with byte fallback."""
+
+    @cached_property
+    def _processor(self):
+        import sentencepiece
+
+        return sentencepiece.SentencePieceProcessor(model_proto=self.data)
+
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """Position i holds the bytes that id i stands for (NULL for control pieces)."""
+        model = self._processor
+        return pa.array(
+            [
+                None
+                if model.is_control(i) or model.is_unknown(i)
+                else bytes([int(model.id_to_piece(i)[3:-1], 16)])
+                if model.is_byte(i)
+                else model.id_to_piece(i).replace("\u2581", " ").encode()
+                for i in range(model.get_piece_size())
+            ],
+            pa.large_binary(),
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.asarray(self._processor.encode(text), dtype=np.uint32)
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts``, one after the other, and how many each has."""
+        parts = [self.encode(t) for t in texts]
+        ids = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
+        return ids, np.array([len(p) for p in parts], dtype=np.int64)
+
+
 def load(path: str) -> RankVocabulary:
-    """The vocabulary in ``path``: ``.tiktoken`` ranks or a ``.json`` tokenizer."""
+    """The vocabulary in ``path``: ``.tiktoken`` ranks, a ``.json`` tokenizer or a ``.model`` of pieces."""
     with open(path, "rb") as f:
         data = f.read()
+    if path.endswith(".model"):
+        return PieceVocabulary(data)
     return (TokenizerVocabulary if path.endswith(".json") else RankVocabulary)(data)
