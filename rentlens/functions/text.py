@@ -6,8 +6,10 @@ generation and compose in a single ``select``.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,6 +87,20 @@ def normalized_key(value: Column | str) -> Column:
     return unicode_trim(collapsed)
 
 
+def composed(value: Column | str) -> Column:
+    """Text in Unicode normal form C: letters with accents as single characters.
+
+    Spark has no built-in for this, so Python does it, once per distinct text of an Arrow batch.
+    """
+
+    def compose(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        forms = [None if t is None else unicodedata.normalize("NFC", t) for t in coded.dictionary.to_pylist()]
+        return pa.array(forms, pa.string()).take(coded.indices)
+
+    return F.arrow_udf(compose, "string")(_col(value))
+
+
 def strict_int(value: Column | str) -> Column:
     """Text as int when, trimmed, it is an optional sign and ASCII digits in range."""
     trimmed = unicode_trim(value)

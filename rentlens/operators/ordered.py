@@ -5,7 +5,7 @@ dense id sequence) or partitioned by one hot key (a posting re-crawled
 millions of times) makes Spark send every affected row to a single task.
 These operators split the order into value buckets instead:
 
-1. quantiles of the order column cut it into buckets of about
+1. quantiles of a sample of the order column cut it into buckets of about
    ``rows_per_bucket`` rows, wherever the values lie;
 2. the window runs inside each bucket (or each key and bucket);
 3. a per-bucket summary, one row per bucket, carries state across bucket
@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+SAMPLE_PER_BUCKET = 100
 # A bucket summary with at most this many rows is broadcast to the join.
 BROADCAST_SUMMARY_ROWS = 200_000
 
@@ -77,8 +78,11 @@ def plan_buckets(
 ) -> Buckets:
     """Choose buckets of about equally many rows over the integral column ``column`` of ``df``.
 
-    Two small aggregates over that column: the row count, then approximate
-    quantiles; only the cuts reach the driver. There are at least as many
+    Two small aggregates over that column: the row count, then quantiles of a
+    random sample of about :data:`SAMPLE_PER_BUCKET` rows per bucket; only the
+    cuts reach the driver. So the one task that merges the quantiles sees values
+    in proportion to the buckets, not to the rows, and buckets differ in size
+    by a tenth or so. There are at least as many
     buckets as the cluster has cores (when there are that many rows), so a
     small input still runs in parallel and leaves its output spread for the
     steps after it; large inputs get one bucket per ``rows_per_bucket`` rows.
@@ -89,9 +93,13 @@ def plan_buckets(
     if n_buckets < 2:
         return Buckets(column)
     shares = _constant_array([i / n_buckets for i in range(1, n_buckets)], "double")
+    values = df.select(column)
+    # A small table is read whole: its sample could be too uneven, or empty.
+    if n > 2 * SAMPLE_PER_BUCKET * n_buckets and n > 10_000:
+        values = values.sample(SAMPLE_PER_BUCKET * n_buckets / n, seed=0)
     # An error of at most a twentieth of a bucket at either end.
-    cuts = df.agg(F.percentile_approx(column, shares, max(10_000, 20 * n_buckets))).first()[0]
-    return Buckets(column, tuple(sorted(set(cuts))))
+    cuts = values.agg(F.percentile_approx(column, shares, max(10_000, 20 * n_buckets))).first()[0]
+    return Buckets(column, tuple(sorted(set(cuts or ()))))
 
 
 def _join_summary(df: DataFrame, summary: DataFrame, on: list[str], n_rows: int) -> DataFrame:

@@ -82,6 +82,14 @@ DEPENDS = {
     "check_foreign_keys": _TAGGED,
     "crawl_volume_by_hour": ["distinct_items"],
     "price_drop_alerts": ["distinct_items", "states"],
+    "consolidate_houses": ["clean_listings", "house_table"],
+    "listing_search_index": _CORE,
+    "archive_ended_postings": ["store_snapshot", "expired_postings"],
+    "restore_erased_fields": ["store_snapshot"],
+    "listing_churn_by_district": ["store_snapshot", "posting_spans"],
+    "time_on_market_by_district": ["store_snapshot", "posting_spans"],
+    "rent_trend_by_district": ["distinct_items", "store_snapshot"],
+    "amenity_rent_premium": _TAGGED + ["rent_stats_by_district"],
     "amenity_mention_counts": [
         "clean_listings",
         "house_table",

@@ -91,10 +91,34 @@ def version_before(spark: SparkSession, base: str, version: int) -> tuple[int, s
     return None if row is None else (int(row["version"]), row["path"])
 
 
-def commit_version(spark: SparkSession, df: DataFrame, base: str, version: int) -> str:
-    """Write ``df`` as version ``version`` under ``base``, then log it."""
-    path = os.path.join(base, f"v{version:012d}")
-    df.write.mode("overwrite").parquet(path)
+def _log_version(spark: SparkSession, base: str, version: int, path: str) -> str:
     entry = spark.createDataFrame([(version, path)], _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(base))
     return path
+
+
+def _version_path(base: str, version: int) -> str:
+    return os.path.join(base, f"v{version:012d}")
+
+
+def commit_version(spark: SparkSession, df: DataFrame, base: str, version: int) -> str:
+    """Write ``df`` as version ``version`` under ``base``, then log it."""
+    path = _version_path(base, version)
+    df.write.mode("overwrite").parquet(path)
+    return _log_version(spark, base, version, path)
+
+
+def commit_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str, version: int) -> str:
+    """Write several tables as one version, each in a folder of its name, then log them together."""
+    path = _version_path(base, version)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(os.path.join(path, name))
+    return _log_version(spark, base, version, path)
+
+
+def all_versions(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The rows that all committed versions hold in table ``name``, for tables that only grow."""
+    if not path_exists(spark, _log_path(base)):
+        return None
+    paths = [r["path"] for r in spark.read.schema(_LOG_SCHEMA).parquet(_log_path(base)).distinct().collect()]
+    return spark.read.parquet(*[os.path.join(p, name) for p in paths]) if paths else None

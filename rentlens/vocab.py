@@ -47,6 +47,8 @@ STOP_WORDS = [
 STREET_TERMS = ["Đường"]
 WARD_TERMS = ["Phường", "Xã"]
 DISTRICT_TERMS = ["Quận", "Huyện"]
+# Street, ward, commune, district and county: say what kind of place a name is, not which.
+PLACE_WORDS = ["đường", "phường", "xã", "quận", "huyện"]
 
 # Multiplier that turns the first number of a price text into a monthly rent.
 PRICE_FACTOR = 1_000_000

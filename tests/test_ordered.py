@@ -110,3 +110,12 @@ def test_buckets_keep_order_with_ties_nulls_and_no_rows(spark):
     assert [r["b"] for r in rows] == sorted(r["b"] for r in rows)
     assert len({r["b"] for r in got if r["seq"] == 5}) == 1
     assert plan_buckets(df.filter("seq > 100"), "seq").n_buckets == 1
+
+
+def test_sampled_cuts_keep_buckets_even(spark):
+    # Half of the rows lie in a hundredth of the range.
+    df = spark.range(400_000).select(F.when(F.col("id") % 2 == 0, F.col("id") / 100).otherwise(F.col("id")).cast("long").alias("seq"))
+    plan = plan_buckets(df, "seq", rows_per_bucket=20_000)
+    sizes = [r["count"] for r in df.groupBy(plan.expr().alias("b")).count().collect()]
+    assert len(sizes) == plan.n_buckets == 20
+    assert max(sizes) < 30_000 and min(sizes) > 10_000
