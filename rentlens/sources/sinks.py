@@ -122,3 +122,42 @@ def all_versions(spark: SparkSession, base: str, name: str) -> DataFrame | None:
         return None
     paths = [r["path"] for r in spark.read.schema(_LOG_SCHEMA).parquet(_log_path(base)).distinct().collect()]
     return spark.read.parquet(*[os.path.join(p, name) for p in paths]) if paths else None
+
+
+_PART_SCHEMA = T.StructType([*_LOG_SCHEMA.fields, T.StructField("part", T.IntegerType())])
+
+
+def _newest_parts(spark: SparkSession, base: str, before: int | None) -> dict[int, str]:
+    """The folder that holds each part as of the version before ``before``, or the newest one."""
+    if not path_exists(spark, _log_path(base)):
+        return {}
+    log = spark.read.schema(_PART_SCHEMA).parquet(_log_path(base))
+    if before is not None:
+        log = log.filter(F.col("version") < before)
+    # One row per part leaves the cluster.
+    return {r["part"]: r["path"] for r in log.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()}
+
+
+def read_parts(
+    spark: SparkSession, base: str, before: int | None = None, parts: Sequence[int] | None = None
+) -> DataFrame | None:
+    """A table kept in parts, as of the version before ``before`` (default: now); None if there is none.
+
+    With ``parts`` only those are read.
+    """
+    paths = [path for part, path in _newest_parts(spark, base, before).items() if parts is None or part in parts]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def commit_parts(spark: SparkSession, df: DataFrame, part: str, base: str, version: int) -> None:
+    """Write the parts of a table that a new version changes; it shares all others with earlier versions.
+
+    The integer column ``part`` names each row's part; every part in ``df`` is complete. One
+    log file lists the new parts, so readers see all of them or none.
+    """
+    path = _version_path(base, version)
+    # Large parts are spread over several tasks, small ones share one.
+    df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(path)
+    written = spark.read.parquet(path).select(part).distinct().collect()
+    rows = [(version, os.path.join(path, f"{part}={r[0]}"), int(r[0])) for r in written]
+    spark.createDataFrame(rows, _PART_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(base))

@@ -1,9 +1,11 @@
 """Keep the document store (and the amenity counts) current from a streamed feed.
 
 The feed is read with Structured Streaming as a stream of appended files.
-Each micro-batch is merged in ``foreachBatch`` into the newest committed
-snapshot version and written as the next complete version (see
-:mod:`rentlens.sources.sinks`). The merge is idempotent and the greatest
+The store is split into parts by a hash of the posting id. Each micro-batch is
+merged in ``foreachBatch`` into the parts that hold its postings, and the next
+version consists of these and the untouched parts of earlier ones (see
+:mod:`rentlens.sources.sinks`), so a small batch costs little however large the
+store is. The merge is idempotent and the greatest
 ``crawl_seq`` wins, so a replayed batch after a restart, duplicate
 deliveries, late items or any split of the feed into batches all give the
 same final snapshot as the batch upsert.
@@ -21,7 +23,7 @@ from rentlens.functions import text as tx
 from rentlens.operators.latest import upsert_latest
 from rentlens.plans import listing as L
 from rentlens.session import work_path
-from rentlens.sources.sinks import commit_version, latest_version, version_before
+from rentlens.sources.sinks import commit_parts, commit_version, latest_version, read_parts, version_before
 from rentlens.sources.tables import ITEM_SCHEMA, CrawlTables, stream_table, table_path
 
 RAW = list(vocab.RAW_FIELDS)
@@ -32,16 +34,31 @@ def item_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return stream_table(spark, path, ITEM_SCHEMA, files_per_batch)
 
 
-def _previous(spark: SparkSession, base: str, batch_id: int, initial: DataFrame) -> DataFrame:
-    prev = version_before(spark, base, batch_id)
-    return initial if prev is None else spark.read.parquet(prev[1])
+def _with_part(df: DataFrame, parts: int) -> DataFrame:
+    return df.withColumn("part", F.pmod(F.xxhash64("Posting_id"), F.lit(parts)).cast("int"))
 
 
-def merge_batch(spark: SparkSession, base: str, initial: DataFrame, batch: DataFrame, batch_id: int) -> str:
-    """Merge one micro-batch into the snapshot; returns the new version's folder."""
-    current = _previous(spark, base, batch_id, initial)
+def _before(spark: SparkSession, base: str, batch_id: int, initial: DataFrame) -> DataFrame:
+    found = read_parts(spark, base, before=batch_id)
+    return initial if found is None else found
+
+
+def merge_batch(
+    spark: SparkSession, base: str, initial: DataFrame, batch: DataFrame, batch_id: int, parts: int = 64
+) -> None:
+    """Merge one micro-batch into the parts of the store that hold its postings.
+
+    The first batch writes all parts, from ``initial``. ``parts`` must stay the same over
+    the life of a store.
+    """
+    changes = _with_part(batch, parts)
+    # At most ``parts`` numbers reach the driver.
+    touched = [r["part"] for r in changes.select("part").distinct().collect()]
+    current = read_parts(spark, base, before=batch_id, parts=touched)
+    if current is None:
+        current = initial if read_parts(spark, base, before=batch_id) is None else initial.limit(0)
     merged = upsert_latest(current, batch, "Posting_id", "crawl_seq", RAW)
-    return commit_version(spark, merged, base, batch_id)
+    commit_parts(spark, _with_part(merged, parts), "part", base, batch_id)
 
 
 def run_store_stream(
@@ -51,8 +68,9 @@ def run_store_stream(
     out: str,
     files_per_batch: int | None = None,
     on_batch=None,
+    parts: int = 64,
 ) -> None:
-    """Process all available feed files into snapshot versions under ``<out>/snapshot``.
+    """Process all available feed files into versions of the store under ``<out>/snapshot``.
 
     Progress is checkpointed in ``<out>/checkpoint``; running again with
     the same ``out`` resumes where the last run stopped.
@@ -60,9 +78,9 @@ def run_store_stream(
     base = os.path.join(out, "snapshot")
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        path = merge_batch(spark, base, initial, batch, batch_id)
+        merge_batch(spark, base, initial, batch, batch_id, parts)
         if on_batch is not None:
-            on_batch(batch, batch_id, path)
+            on_batch(batch, batch_id)
 
     query = (
         item_stream(spark, items_path, files_per_batch)
@@ -75,8 +93,8 @@ def run_store_stream(
 
 
 def current_snapshot(spark: SparkSession, out: str, initial: DataFrame) -> DataFrame:
-    latest = latest_version(spark, os.path.join(out, "snapshot"))
-    return initial if latest is None else spark.read.parquet(latest[1])
+    found = read_parts(spark, os.path.join(out, "snapshot"))
+    return initial if found is None else found
 
 
 def stream_listing_store(spark: SparkSession, root: str) -> DataFrame:
@@ -136,14 +154,14 @@ def run_counts_stream(
     snap_base = os.path.join(out, "snapshot")
     counts_base = os.path.join(out, "counts")
 
-    def on_batch(batch: DataFrame, batch_id: int, new_path: str) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         prev_counts = version_before(spark, counts_base, batch_id)
         if prev_counts is None:
             base_counts = counts_from_tags(spark, row_tags(initial, lexicon), lexicon)
         else:
             base_counts = spark.read.parquet(prev_counts[1])
-        prev_snap = _previous(spark, snap_base, batch_id, initial)
-        new_snap = spark.read.parquet(new_path)
+        prev_snap = _before(spark, snap_base, batch_id, initial)
+        new_snap = read_parts(spark, snap_base, before=batch_id + 1)
         keys = batch.select("Posting_id").filter(F.col("Posting_id").isNotNull()).distinct()
         old = row_tags(prev_snap.join(keys, "Posting_id", "left_semi"), lexicon).withColumn("d", F.lit(-1))
         new = row_tags(new_snap.join(keys, "Posting_id", "left_semi"), lexicon).withColumn("d", F.lit(1))

@@ -9,9 +9,10 @@ earlier batches is carried in the job's state table, and within a batch the
 running maximum is computed by the bucketed order operator.
 
 After each batch the job emits the hour windows that the watermark (the
-greatest crawl time seen, minus the allowed lateness) has passed and that
-were not emitted before; the full table is recomputed from the state at
-the end.
+greatest crawl time seen, minus the allowed lateness) has passed. Their item
+counts are final then, but items dropped later still belong to them: such a
+window is emitted again with its new count. Only windows that the batch could
+have changed are counted anew.
 """
 
 from __future__ import annotations
@@ -71,17 +72,21 @@ def run_volume(
         flagged.write.mode("overwrite").parquet(os.path.join(state_dir, f"batch_id={batch_id}"))
 
         upto = spark.read.parquet(state_dir).filter(F.col("batch_id") <= batch_id)
-        seen_max = upto.agg(F.max(F.unix_micros("crawled_at")).alias("m")).first()["m"]
-        if seen_max is None:
+        micros = F.unix_micros("crawled_at")
+        span = upto.filter(F.col("batch_id") == batch_id).agg(F.min(micros), F.max(micros)).first()
+        if span[0] is None:
             return
-        mark = int(seen_max) - late
+        mark = max(span[1], prev_max or span[1]) - late
+        # What may have changed: windows of this batch, and those open before it.
+        oldest = span[0] if prev_max is None else min(span[0], prev_max - late - _MICROS_PER_HOUR)
+        oldest -= oldest % _MICROS_PER_HOUR
+        recent = upto.filter(F.col("crawled_at") >= F.timestamp_micros(F.lit(oldest)))
+        closed = hourly_counts(recent).filter(F.unix_micros("window_start") + F.lit(_MICROS_PER_HOUR) <= F.lit(mark))
         emitted = _read(spark, windows_dir)
-        closed = hourly_counts(upto).filter(
-            F.unix_micros("window_start") + F.lit(_MICROS_PER_HOUR) <= F.lit(mark)
-        )
         if emitted is not None:
-            done = emitted.filter(F.col("batch_id") < batch_id).select("window_start")
-            closed = closed.join(done, "window_start", "left_anti")
+            # Counts only grow, so a row equal to an earlier one holds nothing new.
+            done = emitted.filter(F.col("batch_id") < batch_id).select(closed.columns)
+            closed = closed.join(done, closed.columns, "left_anti")
         closed.write.mode("overwrite").parquet(os.path.join(windows_dir, f"batch_id={batch_id}"))
 
     query = (
@@ -95,6 +100,13 @@ def run_volume(
     return state_dir
 
 
+def emitted_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The newest counts emitted for each closed window."""
+    rows = spark.read.parquet(os.path.join(out, "windows"))
+    counts = F.struct("n_items", "n_postings", "n_dropped")
+    return rows.groupBy("window_start").agg(F.max_by(counts, "batch_id").alias("_c")).select("window_start", "_c.*")
+
+
 def crawl_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly crawl volume of the streamed feed, items over six hours late dropped."""
     out = work_path(spark, "stream-volume")
