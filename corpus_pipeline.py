@@ -29,8 +29,14 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without letters, which are in no language; ``lang`` becomes the predicted language."""
-    found = language.identify(_by_key(docs), language_model(docs)).groupBy(F.col("doc_id").alias(_KEY)).agg(F.max("lang_pred").alias("_lang"))
+    """Drop texts without letters, which are in no language; ``lang`` becomes the predicted language.
+
+    Where no document names its language, there is nothing to predict from, and ``lang`` stays as it is.
+    """
+    model = language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(_by_key(docs), model).groupBy(F.col("doc_id").alias(_KEY)).agg(F.max("lang_pred").alias("_lang"))
     joined = _keyed(docs).join(found.filter(F.col("_lang") != language.UNDETERMINED), _KEY)
     return joined.select(*(F.col("_lang").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
 
