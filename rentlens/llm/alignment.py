@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.bpe import cut_words, encode_words
-from rentlens.llm.common import id_and_text, pack, ragged_take, stored, text_slices, unpack
+from rentlens.llm.common import from_planes, id_and_text, pack, ragged_take, stored, text_slices, to_planes, unpack
 from rentlens.llm.vocabulary import PieceVocabulary, RankVocabulary
 
 #: Bytes of text in a block of documents.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 
 
 @dataclass
@@ -184,7 +184,8 @@ def _tokenizer(a: RankVocabulary, b: PieceVocabulary, block_bytes: int):
             links = aligned.n_links
             held = ragged_take(number, np.cumsum(links) - links, links, code)
             held = np.unique(np.repeat(doc, links[code]) * max(len(pairs), 1) + held) % max(len(pairs), 1)
-            payload = pack((part.column("doc_id"), n_a, n_b, per_text, codes, *((s.ids, s.counts) for s in (left, right))))
+            numbers = (n_a, n_b, per_text, codes, left.ids, left.counts, right.ids, right.counts)
+            payload = pack((part.column("doc_id"), *map(to_planes, numbers)))
             columns = [
                 pa.array([task << 32 | i], pa.int64()),
                 _lists(pa.array((pairs >> 32).astype(np.int32)), [len(pairs)]),
@@ -206,8 +207,9 @@ def _finisher(a: RankVocabulary, b: PieceVocabulary):
     """Put a block's windows and the corpus-wide counts of its pairs together."""
 
     def run(block: pa.Table, counts: pa.Table) -> pa.Table:
-        doc_ids, n_a, n_b, per_text, codes, *windows = unpack(block["payload"][0].as_py())
-        left, right = (Side(*w) for w in windows)
+        doc_ids, *numbers = unpack(block["payload"][0].as_py())
+        n_a, n_b, per_text, codes, *windows = map(from_planes, numbers)
+        left, right = Side(*windows[:2]), Side(*windows[2:])
         aligned = align_windows(left, right, a, b)
         key = counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy()
         order = np.argsort(key)

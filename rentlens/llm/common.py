@@ -36,6 +36,15 @@ def unpack(data: bytes) -> object:
     return pickle.loads(zstandard.ZstdDecompressor().decompress(data))
 
 
+def to_planes(numbers: np.ndarray) -> np.ndarray:
+    """Integers of 4 bytes as byte planes, which compress better than whole integers."""
+    return np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+
+
+def from_planes(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of each piece hold about ``max_bytes``.
 
