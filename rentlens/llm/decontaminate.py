@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ from rentlens.llm.common import id_and_text, pack, text_slices, unpack
 from rentlens.llm.passages import STRIDE, WINDOW, trimmed, windows
 
 
+#: Groups of tasks whose sketches are added up first.
+_SLICES = 256
+
+
 def _words(text: str) -> list[str]:
     return trimmed(pa.array(text.split(), pa.string())).to_pylist()
 
@@ -80,11 +85,12 @@ class Benchmark:
     """Items, the words that mark them, and the latent spaces of their passages.
 
     A space of fixed rank holds only so many passages before copies of them fall short in
-    it. So every ``together`` passages have a space of their own.
+    it. So every ``together`` passages have a space of their own, with about half as many
+    dimensions: words that go together in the corpus share them.
     """
 
     def __init__(
-        self, items: list[tuple[int | None, str]], common: float = 0.01, rank: int = 256, together: int = 200, seed: int = 3
+        self, items: list[tuple[int | None, str]], common: float = 0.01, rank: int = 96, together: int = 200, seed: int = 3
     ) -> None:
         self.items = [(i, w) for i, text in items if (w := _words(text or ""))]
         self.terms = pa.array(sorted({w for _, words in self.items for w in words}), pa.string())
@@ -163,6 +169,7 @@ def _sketcher(benchmark: Benchmark):
     """Sum what each task's passages add to the sketches; part by part, so that parts are summed apart."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         totals = [np.zeros_like(space.table) for space in benchmark.spaces]
         for batch in text_slices(batches, 4 << 20):
             terms, _, _ = benchmark.rows(batch.column("text"))
@@ -170,10 +177,10 @@ def _sketcher(benchmark: Benchmark):
                 _, own = space.rows(terms)
                 total += outer(own, space.weight, space.vectors(own))
         for i, total in enumerate(totals):
-            parts = [(i, k, pack(total[k : k + 500])) for k in range(0, len(total), 500)]
+            parts = [(i, k, task % _SLICES, pack(total[k : k + 500])) for k in range(0, len(total), 500)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*parts, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                names=["space", "part", "total"],
+                [pa.array(c, t) for c, t in zip(zip(*parts, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                names=["space", "part", "slice", "total"],
             )
 
     return sketch
@@ -181,10 +188,10 @@ def _sketcher(benchmark: Benchmark):
 
 def _add(table: pa.Table) -> pa.Table:
     total = sum(unpack(t) for t in table["total"].to_pylist())
-    return pa.table({"space": table["space"][:1], "part": table["part"][:1], "total": pa.array([pack(total)], pa.binary())})
+    return table.slice(0, 1).drop_columns("total").append_column("total", pa.array([pack(total)], pa.binary()))
 
 
-def learn(docs: DataFrame, benchmark: DataFrame, common: float = 0.01, rank: int = 256) -> Benchmark | None:
+def learn(docs: DataFrame, benchmark: DataFrame, common: float = 0.01, rank: int = 96) -> Benchmark | None:
     """Weights and latent spaces from all passages of ``docs`` and ``benchmark`` (item_id, text).
 
     None if the benchmark has no words.
@@ -197,8 +204,11 @@ def learn(docs: DataFrame, benchmark: DataFrame, common: float = 0.01, rank: int
     counts = texts.mapInArrow(_counter(known), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     counted = {r["term"]: r["n"] for r in counts}
     known.set_weights(counted.pop(-1, 0), counted)
-    kind = "space long, part long, total binary"
-    sums = texts.mapInArrow(_sketcher(known), kind).groupBy("space", "part").applyInArrow(_add, kind)
+    kind = "space long, part long, slice long, total binary"
+    sums = texts.mapInArrow(_sketcher(known), kind)
+    # In two steps, so that no group holds what all tasks send.
+    for keys in (["space", "part", "slice"], ["space", "part"]):
+        sums = sums.groupBy(*keys).applyInArrow(_add, kind)
     sketches = [np.zeros_like(space.table) for space in known.spaces]
     for row in sums.collect():
         total = unpack(row["total"])
@@ -209,7 +219,7 @@ def learn(docs: DataFrame, benchmark: DataFrame, common: float = 0.01, rank: int
 
 
 def find(
-    docs: DataFrame, known: Benchmark, near: float = 0.4, least_common: float = 0.6, least_answer: float = 0.5
+    docs: DataFrame, known: Benchmark, near: float = 0.35, least_common: float = 0.6, least_answer: float = 0.5
 ) -> DataFrame:
     """``(doc_id, item_id, similarity, common)``: every document and benchmark item in it.
 

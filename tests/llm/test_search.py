@@ -134,3 +134,30 @@ def test_contexts_are_trusted_by_other_contexts_only(spark):
     rows += [("other", f"d{i}", "second") for i in range(6)] + [("other", "new", "second")]
     found = personal_data.trusted_contexts(spark.createDataFrame(rows, "kind string, value string, context string"))
     assert {r["context"] for r in found.collect()} == {"first", "second"}
+
+
+def test_paraphrase_without_the_rare_words(spark):
+    """Rare words are replaced by others that go with them in the corpus: only the latent space sees that."""
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(5000)]
+    usual, rare, instead = words[:21], words[21:32], words[32:43]
+    others = [" ".join(rng.choice(words[100:], 30)) for _ in range(150)]
+    # The item's usual words are everywhere; what replaces its rare words is known from another item.
+    order = rng.permutation(32)
+    item, paraphrase = (" ".join(np.array([*usual, *some])[order]) for some in (rare, instead))
+    items = [item, *others, " ".join([*instead, *words[50:70]])]
+    docs = [" ".join([*rng.choice(words[100:], 60), *rng.choice(usual, 4)]) for _ in range(1500)]
+    docs += [" ".join([*rng.permutation([*rare, *instead]), *rng.choice(words[100:], 10)]) for _ in range(28)]
+    docs.append(paraphrase)
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    known = decontaminate.learn(table, benchmark)
+    place = {w: i for i, w in enumerate(known.terms.to_pylist())}
+    a, b = (np.zeros(len(place)) for _ in range(2))
+    for vector, text in ((a, item), (b, paraphrase)):
+        at = [place[w] for w in text.split()]
+        vector[at] = known.weight[at]
+    assert a @ b / np.linalg.norm(a) / np.linalg.norm(b) < 0.2
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find(table, known, least_answer=0.3).collect()}
+    assert (len(docs) - 1, 0) in found
+    assert not any(i == 0 for d, i in found if d < len(docs) - 1)
