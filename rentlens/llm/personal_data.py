@@ -2,9 +2,14 @@
 
 Four kinds have a format of their own: e-mail addresses, IP addresses, payment card
 numbers and phone numbers. They are the seeds of a bootstrap. Every string that looks
-like an identifier forms an edge between itself and the words before it. Contexts that mostly
-known personal data follow are trusted; all strings in them are personal data too, though
-no format describes them, and count as known in other contexts, until no more are found.
+like an identifier forms an edge between itself and its context: the name it is assigned
+to, or else the two words before it. Contexts that mostly known personal data follow are
+trusted; all strings in them are personal data too, though no format describes them, and
+count as known in other contexts, until no more are found.
+
+Long random strings assigned to a name are seeds as well, since keys and access tokens
+look like that. One alone is not reported: it takes a context that several different ones
+follow.
 
 Everything runs as Spark expressions, aggregations and windows.
 """
@@ -35,6 +40,9 @@ FORMATS = {
 CANDIDATE = r"(?<![\w.@/+-])(?=[A-Za-z_.@/+-]*+[0-9])[\w.@/+-]{5,}\w"
 CANDIDATE_DIGITS = 4
 CONTEXT = r"([\p{L}]+[^\p{L}]{1,3}[\p{L}]+[^\p{L}]{1,4})$"
+ASSIGNMENT = r"([\p{L}_-]+[0-9]*\s?[=:]\s?[\x22\x27]?)$"
+#: At least 32 letters and digits, among them six digits and no run of ten letters.
+SECRET = r"^(?=(?:[^0-9]*[0-9]){6})(?!.*[A-Za-z]{10})[A-Za-z0-9_+/-]{32,}$"
 OTHER = "other"
 _ROW = "row"
 
@@ -42,6 +50,12 @@ _ROW = "row"
 def _pieces(text: Column, kind: str, pattern: str, when: Column) -> Column:
     """Every match of a pattern with its number and the text since the match before."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def context(gap: Column) -> Column:
+        near = F.right(gap, F.lit(60))
+        name = F.regexp_extract(near, ASSIGNMENT, 1)
+        return F.lower(F.when(name != "", name).otherwise(F.regexp_extract(near, CONTEXT, 1)))
+
     pairs = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
     rows = F.transform(
         pairs,
@@ -49,7 +63,7 @@ def _pieces(text: Column, kind: str, pattern: str, when: Column) -> Column:
             F.lit(kind).alias("kind"),
             i.alias("nth"),
             F.length(x["gap"]).alias("skipped"),
-            F.lower(F.regexp_extract(F.right(x["gap"], F.lit(60)), CONTEXT, 1)).alias("context"),
+            context(x["gap"]).alias("context"),
             x["value"].alias("value"),
         ),
     )
@@ -116,11 +130,13 @@ def _apart(rows: DataFrame) -> DataFrame:
 def trusted_contexts(rows: DataFrame, least_seeds: int = 5, trust: float = 0.8) -> DataFrame:
     """Contexts that personal data follow in at least a share ``trust`` of the distinct strings after them.
 
-    ``rows`` has kind, value and context. Known are the strings of a fixed format and
-    those that another trusted context has; a context never vouches for its own. It also
+    ``rows`` has kind, value and context. Known are the strings of a fixed format, secrets
+    assigned to a name, and strings that another trusted context has; a context never
+    vouches for its own. It also
     needs ``least_seeds`` different known strings after it.
     """
-    edges = rows.filter("context <> ''").groupBy("context", "value").agg(F.max(F.col("kind") != OTHER).alias("seed"))
+    secret = F.col("value").rlike(SECRET) & F.col("context").rlike(ASSIGNMENT)
+    edges = rows.filter("context <> ''").groupBy("context", "value").agg(F.max((F.col("kind") != OTHER) | secret).alias("seed"))
     edges = stored(edges, "contexts")
     trusted, before = edges.select("context", F.lit(1).alias("own")).limit(0), 0
     while True:
@@ -168,9 +184,11 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Overlapping pieces are replaced together. All columns and rows stay as they are
     otherwise; a NULL text stays NULL.
     """
-    found = spans(docs).filter(F.size("found") > 0).distinct().select(F.col("doc_id").alias("_doc"), "version", "found")
+    found = spans(docs).filter(F.size("found") > 0).distinct().select(
+        F.col("doc_id").alias("_pd_doc"), F.col("version").alias("_pd_version"), F.col("found").alias("_pd_found")
+    )
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("version"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_pd_doc")) & (F.xxhash64(text) == F.col("_pd_version"))
 
     def put(done: Column, span: Column) -> Column:
         between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
@@ -180,7 +198,7 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
         )
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    new = F.aggregate("found", start, put, lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
+    new = F.aggregate("_pd_found", start, put, lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
     joined = docs.join(found, same, "left")
-    changed = F.when(F.col("found").isNull(), F.col(text_col)).otherwise(new).alias(text_col)
+    changed = F.when(F.col("_pd_found").isNull(), F.col(text_col)).otherwise(new).alias(text_col)
     return joined.select(*(changed if c == text_col else docs[c] for c in docs.columns))
