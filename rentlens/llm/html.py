@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 from html import unescape
 
 import numpy as np
@@ -24,11 +23,11 @@ from pyspark.sql import functions as F
 from rentlens.llm.chain import fit, most_likely
 from rentlens.llm.common import text_slices
 
-#: Tags, comments and declarations; an attribute value may hold ">".
+#: Tags, comments and declarations. An attribute value in quotes may hold ">"; quotes elsewhere mean nothing.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.DOTALL
 )
-_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
+_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 _SPACE = re.compile(r"\s+")
 #: Elements whose content is no text of the page.
 _SILENT = set("script style noscript template svg math iframe object canvas title textarea select option datalist".split())
@@ -62,11 +61,18 @@ _FEATURES = [*("in " + t for t in _TAGS), *("leaf " + t for t in _LEAVES), *_NAM
 _AT = {name: i for i, name in enumerate(_FEATURES)}
 _TEXT = 8
 _OWN = len(_FEATURES) + _TEXT
+#: Features that speak against a block because of what is around it.
+_AROUND = np.array([not f.startswith("leaf ") and f not in ("in article", "in main", "main") for f in _FEATURES])
+
+
+#: What ``_marks`` found before: attributes repeat from page to page.
+_SEEN: dict[str, frozenset[str]] = {}
 
 
-@cache
 def _marks(attributes: str) -> frozenset[str]:
     """Which parts of a page the attributes of a tag name."""
+    if attributes in _SEEN:
+        return _SEEN[attributes]
     found = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
@@ -75,7 +81,10 @@ def _marks(attributes: str) -> frozenset[str]:
         elif name in ("class", "id", "role"):
             for word in re.split(r"[\s_]+", value):
                 found |= {_KIND_OF[part] for part in (word, *word.split("-")) if part in _KIND_OF}
-    return frozenset(found)
+    if len(_SEEN) > 50_000:
+        _SEEN.clear()
+    _SEEN[attributes] = frozenset(found)
+    return _SEEN[attributes]
 
 
 def blocks(html: str) -> list[tuple[str, np.ndarray]]:
@@ -139,6 +148,11 @@ def blocks(html: str) -> list[tuple[str, np.ndarray]]:
     if at < len(html):
         text.append(unescape(html[at:]))
     end()
+    if len(out) > 2:
+        # What is around all blocks, like a form over the whole page, tells none of them apart.
+        everywhere = np.flatnonzero(_AROUND & np.all([x[: len(_FEATURES)] for _, x in out], axis=0))
+        for _, x in out:
+            x[everywhere] = 0
     return out
 
 
@@ -239,7 +253,8 @@ def main_texts(pages: DataFrame, model: ArticleModel, id_col: str = "page_id", h
     """``(page_id, url, text)``: the article of every page, one row per input row.
 
     Character references are decoded and white space within a block is one space.
-    NULL and empty pages give an empty text. Other columns are ignored.
+    NULL and empty pages give an empty text, an empty table an empty one. Other columns are
+    ignored.
     """
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
