@@ -6,13 +6,15 @@ run of the array. A query goes down every tree to the runs with the longest comm
 prefix and then up again, one bit at a time in all trees together, until the runs hold
 enough different candidates. Their exact distances decide.
 
-How many are enough depends on the data. Where neighbours are little closer than the
-rest, as in evenly spread high-dimensional vectors, ``share`` must be large to find nine
-in ten; for clustered vectors a few hundredths do.
+How many are enough depends on the data, so it is measured on a sample first. Where
+neighbours are little closer than the rest, as in evenly spread high-dimensional vectors,
+a query must look at half of all rows to find nineteen in twenty; for clustered vectors a
+few hundredths do.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block, and queries that meet a block at a time.
 BLOCK_ROWS, QUERY_ROWS = 20_000, 20_000
-#: Candidates at least: a small block is searched whole.
-LEAST = 2_000
+#: Rows on which the share of candidates is measured, and the shares to choose from.
+SAMPLE_ROWS = 4_000
+SHARES = (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 _BITS = 32
 
 
@@ -82,6 +85,26 @@ def nearest(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k
     return ids[best], exact[best]
 
 
+def measured_share(vectors: np.ndarray, k: int, trees: int, seed: int, recall: float, queries: int = 200) -> float:
+    """The least share of candidates with which a forest over ``vectors`` reaches ``recall``; 1 if none does."""
+    ids = np.arange(len(vectors))
+    if len(ids) <= k + 1:
+        return 1.0
+    forest = Forest(vectors, trees, seed)
+    asked = ids[:: max(1, len(ids) // queries)]
+    strings = forest.strings(vectors[asked])
+    # Distances, not ids: of equally near rows any will do.
+    limits = [nearest(vectors, ids, vectors[q], q, k)[1][-1] * (1 + 1e-9) for q in asked]
+    for share in SHARES:
+        hits = 0
+        for i, (q, limit) in enumerate(zip(asked, limits, strict=True)):
+            some = forest.candidates(strings[:, i], max(k + 1, int(share * len(ids))))
+            hits += int((nearest(vectors[some], ids[some], vectors[q], q, k)[1] <= limit).sum())
+        if hits >= recall * k * len(asked):
+            return share
+    return 1.0
+
+
 def _searcher(k: int, trees: int, share: float, seed: int) -> Callable:
     def search(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()
@@ -92,7 +115,7 @@ def _searcher(k: int, trees: int, share: float, seed: int) -> Callable:
         if len(rows) and asks.any():
             forest = Forest(rows, trees, seed)
             strings = forest.strings(values[asks])
-            enough = max(LEAST, int(share * len(rows)))
+            enough = max(k + 1, int(share * len(rows)))
             for i, (own, query) in enumerate(zip(ids[asks], values[asks], strict=True)):
                 some = forest.candidates(strings[:, i], enough)
                 found, distance = nearest(rows[some], row_ids[some], query, own, k)
@@ -104,12 +127,21 @@ def _searcher(k: int, trees: int, share: float, seed: int) -> Callable:
     return search
 
 
+def _sampled_share(rows: DataFrame, k: int, trees: int, seed: int, recall: float) -> float:
+    sample = rows.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()
+    lengths = Counter(len(r["embedding"]) for r in sample)
+    if not lengths:
+        return 1.0
+    usual = lengths.most_common(1)[0][0]
+    return measured_share(np.array([r["embedding"] for r in sample if len(r["embedding"]) == usual]), k, trees, seed, recall)
+
+
 def search(
     vectors: DataFrame,
     is_query: Column,
     k: int = 10,
     trees: int = 32,
-    share: float = 0.5,
+    recall: float = 0.96,
     block_rows: int = BLOCK_ROWS,
     query_rows: int = QUERY_ROWS,
     seed: int = 11,
@@ -119,8 +151,8 @@ def search(
     ``vectors`` has vec_id and embedding. Ranks start at 1, ties go to the smaller
     vec_id, ``score`` is the exact distance. Vectors that are NULL, empty, zero or hold
     a NULL or non-finite component take no part, nor do rows without an id; only vectors
-    of one length are compared. Equal rows count once. ``share`` is the part of each
-    block that a query looks at.
+    of one length are compared. Equal rows count once. A query looks at the part of each
+    block with which a sample of :data:`SAMPLE_ROWS` rows reached ``recall``.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks")
@@ -130,6 +162,7 @@ def search(
         & F.exists("embedding", lambda x: x != 0)
     )
     sizes = rows.agg(F.count("*"), F.count_if("asks")).first()
+    share = _sampled_share(rows, k, trees, seed, recall)
     blocks, chunks = max(1, -(-sizes[0] // block_rows)), max(1, -(-(sizes[1] or 0) // query_rows))
     dealt = F.xxhash64("vec_id")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
