@@ -5,13 +5,13 @@ corpus is encoded once:
 
 1. every task cuts its texts into words and sends, per block of documents, the
    distinct ones, shuffled by a hash so that equal words of all blocks meet;
-2. each distinct word is encoded once, and its ids return to the blocks;
+2. there each distinct word is encoded once for many blocks, and its ids return to them;
 3. there they take the places of the words, whose order a second pass over the
    texts has sent.
 
 A frequent word crosses the network once per block, however often it occurs, so
-no key is hot. Blocks and word buckets are bounded by bytes and by the number of
-buckets, not by the corpus.
+no key is hot. A task holds one block, or the words of as many blocks as
+:data:`WORD_BYTES` allows, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -26,11 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.common import id_and_text, pack, ragged_take, text_slices, unpack
+from rentlens.llm.common import from_planes, id_and_text, pack, ragged_take, text_slices, to_planes, unpack
 from rentlens.llm.vocabulary import RankVocabulary
 
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 24 << 20
+#: Compressed bytes of words that are encoded together.
+WORD_BYTES = 8 << 20
 
 
 def cut_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -111,23 +113,14 @@ def encode_words(vocabulary: RankVocabulary, words: pa.Array) -> tuple[np.ndarra
     return ragged_take(ids, stored, counts, np.arange(len(words))), counts
 
 
-def _planes(codes: np.ndarray) -> np.ndarray:
-    """Codes as byte planes, which compress better than whole integers."""
-    return np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T)
-
-
-def _from_planes(planes: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
-
-
 def _pack_words(words: pa.Array) -> bytes:
     sizes = np.asarray(pc.binary_length(words))
-    return pack((_planes(sizes), "".join(words.to_pylist())))
+    return pack((to_planes(sizes), "".join(words.to_pylist())))
 
 
 def _unpack_words(data: bytes) -> pa.Array:
     planes, text = unpack(data)
-    offsets = np.concatenate([[0], np.cumsum(_from_planes(planes))]).astype(np.int32)
+    offsets = np.concatenate([[0], np.cumsum(from_planes(planes))]).astype(np.int32)
     return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text.encode())])
 
 
@@ -159,7 +152,7 @@ def _cutter(pattern: str, buckets: int, bounds: np.ndarray, block_bytes: int, or
         if order_only:
             place = np.empty(len(order), np.int32)
             place[order] = np.arange(len(order), dtype=np.int32)
-            return _messages([(file, block, -1, pack((ids, counts, _planes(place[codes]))))])
+            return _messages([(file, block, -1, pack((ids, counts, to_planes(place[codes]))))])
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         return _messages(
             [
@@ -189,16 +182,24 @@ def _cutter(pattern: str, buckets: int, bounds: np.ndarray, block_bytes: int, or
 
 
 def _word_encoder(vocabulary: RankVocabulary) -> Callable:
-    """Encode each distinct word of a bucket once and answer every block that holds it."""
+    """Encode each distinct word of many blocks once and answer every block that holds it."""
 
-    def encode(table: pa.Table) -> pa.Table:
-        lists = [_unpack_words(p) for p in table["payload"].to_pylist()]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            upto = np.cumsum(np.asarray(pc.binary_length(batch.column("payload")), dtype=np.int64)) // WORD_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if b > a:
+                    yield answer(batch.slice(a, b - a))
+
+    def answer(words: pa.RecordBatch) -> pa.RecordBatch:
+        lists = [_unpack_words(p) for p in words.column("payload").to_pylist()]
         coded = pa.concat_arrays(lists).dictionary_encode()
         ids, counts = encode_words(vocabulary, coded.dictionary)
         starts = np.cumsum(counts) - counts
         codes = np.split(coded.indices.to_numpy(), np.cumsum([len(x) for x in lists])[:-1])
-        answers = [pack((_planes(ragged_take(ids, starts, counts, c)), _planes(counts[c]))) for c in codes]
-        return table.drop_columns("payload").append_column("payload", pa.array(answers, pa.binary()))
+        answers = [pack((to_planes(ragged_take(ids, starts, counts, c)), to_planes(counts[c]))) for c in codes]
+        return pa.RecordBatch.from_arrays([*words.columns[:-1], pa.array(answers, pa.binary())], names=list(_TYPES))
 
     return encode
 
@@ -211,8 +212,8 @@ def assemble(block: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray
     """
     payloads = dict(zip(block["part"].to_pylist(), block["payload"].to_pylist(), strict=True))
     parts = [unpack(payloads[p]) for p in sorted(payloads) if p >= 0]
-    ids = np.concatenate([_from_planes(p[0]) for p in parts] or [np.zeros(0, np.int32)]).view(np.uint32)
-    sizes = np.concatenate([_from_planes(p[1]) for p in parts] or [np.zeros(0, np.int32)]).astype(np.int64)
+    ids = np.concatenate([from_planes(p[0]) for p in parts] or [np.zeros(0, np.int32)]).view(np.uint32)
+    sizes = np.concatenate([from_planes(p[1]) for p in parts] or [np.zeros(0, np.int32)]).astype(np.int64)
     starts = np.cumsum(sizes) - sizes
     # Equal blocks have one name: they share the answers, each has its own order.
     orders = block.filter(pc.equal(block["part"], -1))["payload"].to_pylist()
@@ -220,7 +221,7 @@ def assemble(block: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray
         raise ValueError("the documents changed between two reads: store them first")
     for order in orders:
         docs, counts, planes = unpack(order)
-        codes = _from_planes(planes)
+        codes = from_planes(planes)
         ends = np.concatenate([[0], np.cumsum(counts)])
         step = ends[:-1] // 300_000
         cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(counts)]
@@ -247,7 +248,7 @@ def encoded_blocks(
     words = docs.mapInArrow(_cutter(*settings, order_only=False), _MESSAGE)
     # Cutting the texts again costs less than sending the order of all words along.
     orders = docs.mapInArrow(_cutter(*settings, order_only=True), _MESSAGE)
-    return words.groupBy("part").applyInArrow(_word_encoder(vocabulary), _MESSAGE).union(orders)
+    return words.repartition(buckets, "part").mapInArrow(_word_encoder(vocabulary), _MESSAGE).union(orders)
 
 
 def _collector(packed: bool) -> Callable:
