@@ -15,6 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentlens.llm.common import id_and_text, text_slices
 
@@ -105,11 +106,12 @@ class LanguageModel:
         return language, sure * surer
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row, from its whole text.
 
     ``score`` is 0 to 1. A NULL text, or one without letters, is ``und`` with score
-    0. Other columns are ignored.
+    0; so is every text where there is no model. Other columns are ignored, and an empty
+    table gives an empty one.
     """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,4 +122,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 names=["doc_id", "lang_pred", "score"],
             )
 
+    if model is None:
+        return id_and_text(docs).select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return id_and_text(docs).mapInArrow(look, "doc_id long, lang_pred string, score double")

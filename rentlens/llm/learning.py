@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.common import id_and_text
 
 
+def learn(model: Callable, docs: DataFrame, labels: DataFrame, per_label: int) -> object | None:
+    """``model`` trained on :func:`sample_texts`, or None where no document has a label."""
+    examples = sample_texts(docs, labels, per_label)
+    return model(examples) if examples else None
+
+
 def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> list[tuple[str, object]]:
     """Whole texts and labels of up to ``per_label`` documents of each label.
 

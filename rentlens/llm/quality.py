@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentlens.llm.chain import fit, marginals, pad
 from rentlens.llm.common import id_and_text, text_slices
@@ -119,10 +120,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.scale * z + self.shift, -30, 30)))
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """``(doc_id, score)`` for every row: the chance, 0 to 1, that its whole text is of good quality.
 
-    NULL counts as empty; an empty text is one empty line. Other columns are ignored.
+    NULL counts as empty; an empty text is one empty line. Other columns are ignored,
+    an empty table gives an empty one, and without a model every score is 0.5.
     """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,4 +134,6 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
                 names=["doc_id", "score"],
             )
 
+    if model is None:
+        return id_and_text(docs).select("doc_id", F.lit(0.5).alias("score"))
     return id_and_text(docs).mapInArrow(look, "doc_id long, score double")

@@ -72,10 +72,10 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def language_model(docs: DataFrame, per_language: int = 500) -> language.LanguageModel:
+def language_model(docs: DataFrame, per_language: int = 500) -> language.LanguageModel | None:
     """Learn languages from up to ``per_language`` documents each, one fold of four held out."""
     known = docs.filter(fold("doc_id", 4) != 2).select("doc_id", F.col("lang").alias("label"))
-    return language.LanguageModel(learning.sample_texts(docs, known, per_language))
+    return learning.learn(language.LanguageModel, docs, known, per_language)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -98,14 +98,14 @@ def _judged(found: DataFrame, threshold: float) -> DataFrame:
 def document_quality(spark: SparkSession, root: str, per_label: int = 1000) -> DataFrame:
     """Score every document for quality; the model learns from ``per_label`` documents of either label."""
     docs = read(spark, root, "documents")
-    model = quality.QualityModel(learning.sample_texts(docs, _known(spark, root, "quality"), per_label))
+    model = learning.learn(quality.QualityModel, docs, _known(spark, root, "quality"), per_label)
     return _judged(quality.score(docs, model), 0.3)
 
 
 def document_toxicity(spark: SparkSession, root: str, per_label: int = 600) -> DataFrame:
     """Score every document for toxicity; the network learns from ``per_label`` documents of either label."""
     docs = read(spark, root, "documents")
-    model = toxicity.ToxicityModel(learning.sample_texts(docs, _known(spark, root, "toxic"), per_label))
+    model = learning.learn(toxicity.ToxicityModel, docs, _known(spark, root, "toxic"), per_label)
     return _judged(toxicity.score(docs, model), 0.5)
 
 

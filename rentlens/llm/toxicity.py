@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentlens.llm.common import id_and_text, text_slices
 from rentlens.llm.passages import WINDOW, trimmed, windows
@@ -214,11 +215,11 @@ class ToxicityModel:
         return _sigmoid(self.scale * self._worst(texts) + self.shift)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``(doc_id, score)`` for every row: how toxic, 0 to 1, the worst window of its whole text is.
 
     NULL counts as empty; a text without words is one empty window. Other columns are
-    ignored.
+    ignored, an empty table gives an empty one, and without a model every score is 0.5.
     """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,4 +229,6 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 names=["doc_id", "score"],
             )
 
+    if model is None:
+        return id_and_text(docs).select("doc_id", F.lit(0.5).alias("score"))
     return id_and_text(docs).mapInArrow(look, "doc_id long, score double")
