@@ -172,18 +172,67 @@ def test_stream_store_equals_batch_across_batches_and_restart(spark, sf0001, scr
             assert doc_id not in stored_ids
 
 
+def _with_house_attributes(spark, folder):
+    """Every published post with its house's attributes in place of the id, and every other table."""
+    read = {t: spark.read.parquet(os.path.join(folder, t)) for t in publish.TABLE_ORDER}
+    assert read["house"].count() == read["house"].select("house_id").distinct().count()
+    posts = read["post"].join(read["house"], "house_id", "left").drop("house_id")
+    return {"post": posts, "house": read["house"].drop("house_id"), "amenity": read["amenity"], "post_amenity": read["post_amenity"]}
+
+
+def _assert_same_tables(spark, one, other):
+    one, other = _with_house_attributes(spark, one), _with_house_attributes(spark, other)
+    for table in one:
+        assert one[table].count() == other[table].count(), table
+        assert one[table].exceptAll(other[table].select(one[table].columns)).count() == 0, table
+
+
 def test_incremental_refresh_equals_full_rebuild(spark, sf0001, scratch):
     from rentlens.plans import incremental
+    from rentlens.sources.sinks import latest_version
 
     store = read_table(spark, sf0001, "listing_store")
     items = read_table(spark, sf0001, "listing_items")
-    prev_tags = incremental.post_tags(listing.ListingModel(spark, store).post)
-    inc_target = os.path.join(scratch, "inc")
-    incremental.incremental_refresh(spark, store, prev_tags, items, inc_target, os.path.join(scratch, "inc_stage"))
-    full_target = os.path.join(scratch, "full")
-    publish.refresh(spark, listing.merge_store(store, items), full_target, os.path.join(scratch, "full_stage"))
+    base = os.path.join(scratch, "inc")
+
+    incremental.refresh_changed(spark, listing.merge_store(store, items.limit(0)), base)
+    first = latest_version(spark, base)[1]
+    full = os.path.join(scratch, "full_store")
+    publish.refresh(spark, listing.merge_store(store, items.limit(0)), full, os.path.join(scratch, "stage_store"))
     for table in publish.TABLE_ORDER:
-        a = spark.read.parquet(os.path.join(inc_target, table))
-        b = spark.read.parquet(os.path.join(full_target, table))
-        assert a.count() == b.count(), table
-        assert a.exceptAll(b).count() == 0, table
+        a, b = (spark.read.parquet(os.path.join(p, table)) for p in (first, full))
+        assert a.count() == b.count() and a.exceptAll(b.select(a.columns)).count() == 0, table
+
+    changes = incremental.changed_documents(store, items)
+    incremental.refresh_changed(spark, changes, base)
+    second = latest_version(spark, base)[1]
+    full = os.path.join(scratch, "full")
+    publish.refresh(spark, listing.merge_store(store, items), full, os.path.join(scratch, "stage"))
+    _assert_same_tables(spark, second, full)
+    # A house that is still there keeps its id.
+    ids = [{tuple(r[1:]): r[0] for r in spark.read.parquet(os.path.join(p, "house")).collect()} for p in (first, second)]
+    assert set(ids[0]) & set(ids[1])
+    assert all(ids[0][h] == ids[1][h] for h in set(ids[0]) & set(ids[1]))
+    # The same changes once more change nothing.
+    assert [n for _, _, n in incremental.refresh_changed(spark, changes, base)] == [0, 0, 0, 0]
+
+
+def test_refresh_recomputes_only_what_a_change_reaches(spark, sf0001, scratch):
+    from rentlens.plans import incremental
+    from rentlens.sources.sinks import latest_version
+
+    store = listing.merge_store(read_table(spark, sf0001, "listing_store"), read_table(spark, sf0001, "listing_items")).checkpoint()
+    base = os.path.join(scratch, "inc")
+    incremental.refresh_changed(spark, store, base)
+    # Made-up changes: about one posting in a hundred gets more rooms, or loses its district.
+    top = store.agg(F.max("crawl_seq")).first()[0]
+    some = store.filter("pmod(xxhash64(Posting_id), 100) = 7")
+    some = some.withColumn("Bedrooms", F.lit("77 PN")).withColumn("crawl_seq", F.lit(top + 1))
+    some = some.withColumn("District", F.when(F.xxhash64("Posting_id") % 3 != 0, F.col("District"))).checkpoint()
+    assert some.count() > 2
+    counts = incremental.refresh_changed(spark, some, base)
+    assert all(n < rows / 10 for table, rows, n in counts if table != "amenity")
+    changed = store.join(some, "Posting_id", "left_anti").unionByName(some)
+    full = os.path.join(scratch, "full")
+    publish.refresh(spark, changed, full, os.path.join(scratch, "stage"))
+    _assert_same_tables(spark, latest_version(spark, base)[1], full)
