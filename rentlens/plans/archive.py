@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from rentlens import vocab
 from rentlens.plans import listing as L
 from rentlens.plans.crawl import expired_postings
-from rentlens.session import work_path
+from rentlens.session import state_path, work_path
 from rentlens.sources.sinks import all_versions, commit_tables, commit_version, latest_version
-from rentlens.sources.tables import CrawlTables
+from rentlens.sources.tables import CrawlTables, table_path
 
 RAW = list(vocab.RAW_FIELDS)
 DOCUMENT = ["doc_id", *RAW, "crawl_seq", "first_seq"]
@@ -79,10 +79,14 @@ def restore_erased(snap: DataFrame, store: DataFrame, items: DataFrame) -> DataF
 # ---------------------------------------------------------------- jobs
 
 
-def archive_ended_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Move postings whose page is gone from the merged store to the archive; returns the archive."""
+def archive_ended_postings(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Move postings whose page is gone from the merged store to the archive; returns the archive.
+
+    Store and archive lie in the folder ``state``, where the next run goes on.
+    """
     t = CrawlTables(spark, root)
-    return archive_ended(spark, t.listing_store, t.listing_items, expired_postings(spark, root), work_path(spark, "listing-archive"))
+    state = state or state_path(spark, "listing-archive", root, table_path(root, "listing_store"))
+    return archive_ended(spark, t.listing_store, t.listing_items, expired_postings(spark, root), state)
 
 
 def restore_erased_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -26,9 +26,9 @@ from rentlens.functions import text as tx
 from rentlens.operators.latest import latest_per_key, upsert_latest
 from rentlens.operators.ordered import dense_sequence, forward_fill, plan_buckets, ranked_key
 from rentlens.operators.partitioning import spread
-from rentlens.session import shared_dir, work_path
+from rentlens.session import shared_dir, state_path
 from rentlens.sources.sinks import commit_version, latest_version
-from rentlens.sources.tables import CrawlTables
+from rentlens.sources.tables import CrawlTables, table_path
 
 HOUSE_KEYS = [
     "address",
@@ -100,11 +100,17 @@ def merge_into_versions(spark: SparkSession, store: DataFrame, items: DataFrame,
     """Merge ``items`` into the newest complete store version under ``base`` and commit the next.
 
     ``store`` is the start where no version exists yet. What a failed run wrote
-    without committing is never read, and merging the same items again changes
-    no document. Returns the new version.
+    without committing is never read. Where no item is new to the store, no version is
+    written. Returns the newest version.
     """
     last = latest_version(spark, base)
     current = spark.read.parquet(last[1]) if last else store
+    if last:
+        span = items.groupBy("Posting_id").agg(F.min("crawl_seq").alias("_first"), F.max("crawl_seq").alias("_last"))
+        known = current.select(F.col("Posting_id").alias("_id"), "crawl_seq", "first_seq")
+        span = span.join(known, span["Posting_id"].eqNullSafe(known["_id"]), "left")
+        if span.filter("crawl_seq IS NULL OR _last > crawl_seq OR _first < first_seq").isEmpty():
+            return current
     version = last[0] + 1 if last else 0
     return spark.read.parquet(commit_version(spark, merge_store(current, items), base, version))
 
@@ -409,10 +415,14 @@ def model(spark: SparkSession, root: str) -> ListingModel:
 # ---------------------------------------------------------------- jobs
 
 
-def upsert_listing_store(spark: SparkSession, root: str) -> DataFrame:
-    """The document store after merging the whole item feed into it, written as a complete version."""
+def upsert_listing_store(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The document store after merging the whole item feed into it, written as a complete version.
+
+    The versions lie in the folder ``state``; the next run goes on from the newest one.
+    """
     t = CrawlTables(spark, root)
-    return merge_into_versions(spark, t.listing_store, t.listing_items, work_path(spark, "listing-store"))
+    state = state or state_path(spark, "listing-store", root, table_path(root, "listing_store"))
+    return merge_into_versions(spark, t.listing_store, t.listing_items, state)
 
 
 def latest_listing_per_post(spark: SparkSession, root: str) -> DataFrame:

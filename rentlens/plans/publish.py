@@ -33,7 +33,7 @@ from rentlens.operators.quality import (
     primary_key_violations,
 )
 from rentlens.plans import listing as L
-from rentlens.session import work_path
+from rentlens.session import state_path, work_path
 from rentlens.sources.sinks import publish_tables, write_table
 
 PRIMARY_KEYS = {
@@ -136,14 +136,13 @@ _COUNT_SCHEMA = T.StructType(
 )
 
 
-def refresh_listing_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild and publish the four tables from the merged store under ``root``.
+def refresh_listing_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild the four tables from the merged store under ``root`` and replace those in the folder ``target``.
 
-    Output goes to a new folder under the session's shared folder; returns
-    one row per published table with the number of rows written.
+    Returns one row per published table with the number of rows written.
     """
-    run = work_path(spark, "refresh")
-    counts, _ = refresh(spark, L.snapshot(spark, root), os.path.join(run, "tables"), os.path.join(run, "staging"))
+    target = target or state_path(spark, "listing-tables", root)
+    counts, _ = refresh(spark, L.snapshot(spark, root), target, work_path(spark, "refresh"))
     return spark.createDataFrame(counts, _COUNT_SCHEMA)
 
 

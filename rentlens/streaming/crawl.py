@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions import urls as U
 from rentlens.plans import crawl as C
-from rentlens.session import path_exists, work_path
+from rentlens.session import path_exists, state_path
 from rentlens.sources.tables import (
     DETAIL_PAGE_SCHEMA,
     INDEX_PAGE_SCHEMA,
@@ -58,9 +58,9 @@ def run_detail_extract(spark: SparkSession, pages_path: str, out: str, files_per
     return items_dir
 
 
-def stream_detail_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Items extracted from detail pages read as a stream, appended per batch."""
-    out = work_path(spark, "stream-detail")
+def stream_detail_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Items extracted from detail pages read as a stream, appended per batch; resumes in ``out``."""
+    out = out or state_path(spark, "stream-detail", root)
     items_dir = run_detail_extract(spark, table_path(root, "detail_pages"), out)
     if not path_exists(spark, items_dir):
         return C.pages_to_items(CrawlTables(spark, root).detail_pages.limit(0))
@@ -86,10 +86,10 @@ def run_new_links(
     return queue_dir
 
 
-def stream_new_links(spark: SparkSession, root: str) -> DataFrame:
-    """The crawl queue kept from index pages read as a stream: each new link once."""
+def stream_new_links(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The crawl queue kept from index pages read as a stream: each new link once; resumes in ``out``."""
     t = CrawlTables(spark, root)
-    out = work_path(spark, "stream-links")
+    out = out or state_path(spark, "stream-links", root, table_path(root, "seen_links"))
     queue_dir = run_new_links(spark, table_path(root, "index_pages"), t.seen_links, out)
     if not path_exists(spark, queue_dir):
         return spark.createDataFrame([], "link string")

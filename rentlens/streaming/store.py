@@ -22,7 +22,7 @@ from rentlens import vocab
 from rentlens.functions import text as tx
 from rentlens.operators.latest import upsert_latest
 from rentlens.plans import listing as L
-from rentlens.session import work_path
+from rentlens.session import state_path
 from rentlens.sources.sinks import commit_parts, commit_version, latest_version, read_parts, version_before
 from rentlens.sources.tables import ITEM_SCHEMA, CrawlTables, stream_table, table_path
 
@@ -97,10 +97,10 @@ def current_snapshot(spark: SparkSession, out: str, initial: DataFrame) -> DataF
     return initial if found is None else found
 
 
-def stream_listing_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store kept current from the item feed read as a stream."""
+def stream_listing_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The store kept current from the item feed read as a stream; a later run resumes in the folder ``out``."""
     t = CrawlTables(spark, root)
-    out = work_path(spark, "stream-store")
+    out = out or state_path(spark, "stream-store", root, table_path(root, "listing_store"))
     run_store_stream(spark, table_path(root, "listing_items"), t.listing_store, out)
     return current_snapshot(spark, out, t.listing_store)
 
@@ -182,8 +182,8 @@ def run_counts_stream(
     return spark.read.parquet(latest[1])
 
 
-def stream_amenity_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Amenity mention counts kept current while the feed streams into the store."""
+def stream_amenity_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Amenity mention counts kept current while the feed streams into the store; resumes in ``out``."""
     t = CrawlTables(spark, root)
-    out = work_path(spark, "stream-counts")
+    out = out or state_path(spark, "stream-counts", root, table_path(root, "listing_store"))
     return run_counts_stream(spark, table_path(root, "listing_items"), t.listing_store, out)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.ordered import running_max_before
-from rentlens.session import path_exists, work_path
+from rentlens.session import path_exists, state_path
 from rentlens.sources.tables import ITEM_SCHEMA, stream_table, table_path
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -107,9 +107,9 @@ def emitted_windows(spark: SparkSession, out: str) -> DataFrame:
     return rows.groupBy("window_start").agg(F.max_by(counts, "batch_id").alias("_c")).select("window_start", "_c.*")
 
 
-def crawl_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly crawl volume of the streamed feed, items over six hours late dropped."""
-    out = work_path(spark, "stream-volume")
+def crawl_volume_by_hour(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly crawl volume of the streamed feed, items over six hours late dropped; resumes in ``out``."""
+    out = out or state_path(spark, "stream-volume", root)
     state_dir = run_volume(spark, table_path(root, "listing_items"), out)
     state = _read(spark, state_dir)
     if state is None:
