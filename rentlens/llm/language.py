@@ -51,11 +51,10 @@ def features(text: str) -> np.ndarray:
 
 
 def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> np.ndarray:
-    """Weights, the bias last, of a linear support vector machine with squared hinge loss; y is 1 or -1."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    """Weights of a linear support vector machine with squared hinge loss; y is 1 or -1, or 0 for rows to pass over."""
+    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), np.where(y < 0, 0.5 / max(1, (y < 0).sum()), 0)).astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
-    rate = 1 / (2 * (share @ (x * x).sum(axis=1)) + penalty)
+    rate = 1 / (2 * (share @ np.einsum("ij,ij->i", x, x)) + penalty)
     for k in range(steps):
         short = np.maximum(0, 1 - y * (x @ ahead))
         new = ahead + rate * (2 * (share * short * y) @ x - penalty * ahead)
@@ -70,9 +69,13 @@ class LanguageModel:
         self.languages = sorted({language for _, language in examples})
         if not self.languages:
             raise ValueError("no labelled documents to learn from")
+        # Classes that are told apart lie side by side, so that each machine learns from a view of one matrix.
+        examples = sorted(examples, key=lambda e: (_FAMILY_OF.get(e[1], e[1]), e[1]))
         # An excerpt of each text, too: short texts have few n-grams.
-        texts = [(t, a) for t, a in examples] + [(" ".join(t.split()[:12]), a) for t, a in examples]
-        x = np.stack([features(t) for t, _ in texts])
+        texts = [(part, a) for t, a in examples for part in (t, " ".join(t.split()[:12]))]
+        x = np.ones((len(texts), _SIZE + 1), np.float32)
+        for row, (text, _) in zip(x, texts, strict=True):
+            row[:-1] = features(text)
         language = np.array([a for _, a in texts])
         family = np.array([_FAMILY_OF.get(a, a) for _, a in texts])
         self.members = {f: sorted(set(language[family == f])) for f in sorted(set(family))}
@@ -81,8 +84,9 @@ class LanguageModel:
         for of, groups in ((family, [list(self.members)]), (language, self.members.values())):
             for classes in groups:
                 for a, b in combinations(classes, 2):
-                    rows = (of == a) | (of == b)
-                    weights.append(_separate(x[rows], np.where(of[rows] == a, 1, -1).astype(np.float32)))
+                    side = (of == a).astype(np.float32) - (of == b)
+                    first, last = np.flatnonzero(side)[[0, -1]]
+                    weights.append(_separate(x[first : last + 1], side[first : last + 1].astype(np.float32)))
                     self.pairs.append((a, b))
         self.weights = np.array(weights, np.float32).reshape(len(weights), _SIZE + 1).T
 
