@@ -19,6 +19,7 @@ from rentlens.functions import text as tx
 from rentlens.operators.ordered import (
     Buckets,
     cumulative_sum,
+    in_buckets,
     number_and_next,
     plan_buckets,
     previous_in_group,
@@ -52,8 +53,8 @@ def same_state(a: Column, b: Column, fields=RAW) -> Column:
     return cond
 
 
-def states(store: DataFrame, items: DataFrame) -> DataFrame:
-    """Every state of every posting: its store document, then each distinct item.
+def deliveries(store: DataFrame, items: DataFrame) -> DataFrame:
+    """Every state of every posting: its store document, then each item as often as it was delivered.
 
     Columns: the 16 raw fields, crawl_seq, crawled_at (NULL for the store
     document) and is_item.
@@ -61,18 +62,23 @@ def states(store: DataFrame, items: DataFrame) -> DataFrame:
     s = store.select(
         *RAW, "crawl_seq", F.lit(None).cast("timestamp").alias("crawled_at"), F.lit(False).alias("is_item")
     )
-    i = distinct_items(items).select(*RAW, "crawl_seq", "crawled_at", F.lit(True).alias("is_item"))
+    i = items.select(*RAW, "crawl_seq", "crawled_at", F.lit(True).alias("is_item"))
     return s.unionByName(i)
 
 
+def states(store: DataFrame, items: DataFrame) -> DataFrame:
+    """The :func:`deliveries` with each item once."""
+    return deliveries(store, distinct_items(items))
+
+
 def seq_buckets(store: DataFrame, items: DataFrame) -> Buckets:
-    """One bucket plan over crawl_seq, from a scan of that column alone.
+    """One bucket plan over crawl_seq within postings, from a scan of these two columns alone.
 
     Shared by every order operator of a job, so none of them runs its own
     statistics pass over the (deduplicated, merged) states.
     """
-    seqs = store.select("crawl_seq").unionByName(items.select("crawl_seq"))
-    return plan_buckets(seqs, "crawl_seq")
+    seqs = store.select("crawl_seq", "Posting_id").unionByName(items.select("crawl_seq", "Posting_id"))
+    return plan_buckets(seqs, "crawl_seq", keys=["Posting_id"])
 
 
 def with_previous_state(store: DataFrame, items: DataFrame) -> DataFrame:
@@ -139,13 +145,17 @@ def _price_changes(spark: SparkSession, root: str, price: Column) -> DataFrame:
 
 
 def listing_versions_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history: one row per distinct consecutive state of each posting."""
+    """Type-2 history: one row per distinct consecutive state of each posting.
+
+    A repeated delivery equals the state before it, so it starts no version.
+    """
     t = _tables(spark, root)
-    st = states(t.listing_store, t.listing_items).filter(F.col("Posting_id").isNotNull())
+    st = deliveries(t.listing_store, t.listing_items).filter(F.col("Posting_id").isNotNull())
     b = seq_buckets(t.listing_store, t.listing_items)
-    s = previous_in_group(st, ["Posting_id"], "crawl_seq", RAW, "prev", buckets=b)
+    st = in_buckets(st.drop("crawled_at"), ["Posting_id"], b)
+    s = previous_in_group(st, ["Posting_id"], ["crawl_seq", "is_item"], RAW, "prev", buckets=b)
     starts = s.filter(F.col("prev").isNull() | ~same_state(F.struct(*RAW), F.col("prev")))
-    starts = starts.select(*RAW, "crawl_seq")
+    starts = starts.drop("prev", "is_item")
     linked = number_and_next(starts, ["Posting_id"], "crawl_seq", "version", "_next", buckets=b)
     return linked.select(
         "Posting_id",

@@ -9,6 +9,7 @@ from rentlens.operators.ordered import (
     cumulative_sum,
     dense_sequence,
     forward_fill,
+    in_buckets,
     number_and_next,
     plan_buckets,
     previous_in_group,
@@ -119,3 +120,31 @@ def test_sampled_cuts_keep_buckets_even(spark):
     sizes = [r["count"] for r in df.groupBy(plan.expr().alias("b")).count().collect()]
     assert len(sizes) == plan.n_buckets == 20
     assert max(sizes) < 30_000 and min(sizes) > 10_000
+
+
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_only_large_keys_are_split_and_steps_share_a_shuffle(spark):
+    rng = random.Random(17)
+    small = [(i * 2, rng.choice([None, *(f"k{j}" for j in range(300))]), i % 7) for i in range(2000)]
+    mixed = [(seq, "large" if rng.random() < 0.4 else k, v) for seq, k, v in small]
+    for rows, large_keys in ((small, 0), (mixed, 1)):
+        df = spark.createDataFrame(rows, "seq long, k string, v int")
+        plan = plan_buckets(df, "seq", rows_per_bucket=200, keys=["k"])
+        assert len(plan.large_keys) == large_keys and plan.n_buckets == 10
+        steps = previous_in_group(in_buckets(df, ["k"], plan), ["k"], "seq", ["v"], "prev", buckets=plan)
+        steps = number_and_next(steps, ["k"], "seq", "n", "nx", buckets=plan)
+        if not large_keys:
+            assert _exchanges(steps) == 1
+        by_key = {}
+        for seq, k, v in rows:
+            by_key.setdefault(k, []).append((seq, v))
+        want = {
+            s[i][0]: (s[i - 1][1] if i else None, i + 1, s[i + 1][0] if i + 1 < len(s) else None)
+            for s in by_key.values()
+            for i in range(len(s))
+        }
+        got = [(r["seq"], (r["prev"] and r["prev"]["v"], r["n"], r["nx"])) for r in steps.collect()]
+        assert len(got) == len(want) and dict(got) == want
