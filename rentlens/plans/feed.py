@@ -82,10 +82,21 @@ def seq_buckets(store: DataFrame, items: DataFrame) -> Buckets:
 
 
 def with_previous_state(store: DataFrame, items: DataFrame) -> DataFrame:
-    """States with ``prev``: the same posting's state with the next smaller crawl_seq."""
-    return previous_in_group(
-        states(store, items), ["Posting_id"], "crawl_seq", RAW, "prev", buckets=seq_buckets(store, items)
+    """States with ``prev``: the same posting's state with the next smaller crawl_seq.
+
+    Deliveries of one item are neighbours in that order, so the repeated ones
+    are dropped there instead of by a shuffle of their own.
+    """
+    s = previous_in_group(
+        deliveries(store, items),
+        ["Posting_id"],
+        ["crawl_seq", "is_item"],
+        [*RAW, "crawl_seq", "is_item"],
+        "prev",
+        buckets=seq_buckets(store, items),
     )
+    repeated = F.col("is_item") & F.col("prev.is_item") & (F.col("prev.crawl_seq") == F.col("crawl_seq"))
+    return s.filter(~F.coalesce(repeated, F.lit(False)))
 
 
 def _tables(spark: SparkSession, root: str) -> CrawlTables:

@@ -33,3 +33,9 @@ def test_versions_of_items_delivered_twice(spark, root):
     rows = {(r["Posting_id"], r["version"]): (r["Title"], r["valid_from_seq"], r["valid_to_seq"]) for r in got.collect()}
     assert len(rows) == 203
     assert rows["a", 1] == ("old", 1, 3) and rows["a", 2] == ("new", 3, None) and rows["b", 1] == ("b", 4, None)
+
+
+def test_changed_fields_of_items_delivered_twice(spark, root):
+    got = feed.listing_field_changes(spark, root)
+    assert _exchanges(got) == 1
+    assert [tuple(r) for r in got.collect()] == [("a", 3, ["Title"])]
