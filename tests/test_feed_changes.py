@@ -39,3 +39,10 @@ def test_changed_fields_of_items_delivered_twice(spark, root):
     got = feed.listing_field_changes(spark, root)
     assert _exchanges(got) == 1
     assert [tuple(r) for r in got.collect()] == [("a", 3, ["Title"])]
+
+
+def test_actions_of_items_delivered_twice(spark, root):
+    got = feed.merge_action_counts(spark, root)
+    # one for the rows, one for the counts
+    assert _exchanges(got) == 2
+    assert {r["action"]: r["n_items"] for r in got.collect()} == {"insert": 201, "update": 1, "unchanged": 1}
