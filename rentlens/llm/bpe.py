@@ -26,15 +26,36 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.common import from_planes, id_and_text, pack, ragged_take, text_slices, to_planes, unpack
+from rentlens.llm.common import (
+    from_planes,
+    id_and_text,
+    pack,
+    ragged_take,
+    release_memory,
+    text_slices,
+    to_planes,
+    unpack,
+)
 from rentlens.llm.vocabulary import RankVocabulary
 
 #: Bytes of text in a block of documents.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 #: Compressed bytes of words that are encoded together.
 WORD_BYTES = 8 << 20
 
 
+def _at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts, cut before every space, and how many each text has."""
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = data or pa.py_buffer(b"")
+    spaces = np.flatnonzero(np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] == ord(" ")).astype(np.int32) + ends[0]
+    # The pieces lie in the texts' own bytes, one after the other.
+    starts = np.sort(np.concatenate([ends, spaces]), kind="stable")
+    pieces = pa.Array.from_buffers(pa.string(), len(starts) - 1, [None, pa.py_buffer(starts), data])
+    return pieces.dictionary_encode(), np.diff(np.searchsorted(spaces, ends)) + 1
+
+
 def cut_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts into words that encode on their own.
 
@@ -42,22 +63,19 @@ def cut_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.n
     many words each text has. The split pattern always ends a match before a
     single space between two other characters, so those spaces are safe cuts and
     a word may hold several pre-tokens (``" it,"``). A text where white space
-    meets white space, or that holds the mark used for cutting, is cut into the
-    matches of the pattern themselves.
+    meets white space is cut into the matches of the pattern themselves.
     """
     import regex
 
-    lists = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
-    coded = lists.flatten().dictionary_encode()
-    words, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int32)
-    counts = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+    coded, counts = _at_spaces(texts)
+    words, codes = coded.dictionary, coded.indices.to_numpy()
     loose = np.asarray(pc.utf8_is_space(pc.utf8_slice_codeunits(words, -1))) | (
         np.asarray(pc.starts_with(words, " "))
         & np.asarray(pc.utf8_is_space(pc.utf8_slice_codeunits(words, 1, 2)))
     )
     ends = np.cumsum(counts)
     marks = np.concatenate([[0], np.cumsum(loose[codes])])
-    odd = (marks[ends] > marks[ends - counts]) | np.asarray(pc.match_substring(texts, "\0"))
+    odd = marks[ends] > marks[ends - counts]
     if odd.any():
         find = regex.compile(pattern).findall
         parts = [find(t) for t in texts.filter(pa.array(odd)).to_pylist()]
@@ -114,14 +132,15 @@ def encode_words(vocabulary: RankVocabulary, words: pa.Array) -> tuple[np.ndarra
 
 
 def _pack_words(words: pa.Array) -> bytes:
-    sizes = np.asarray(pc.binary_length(words))
-    return pack((to_planes(sizes), "".join(words.to_pylist())))
+    _, offsets, text = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1]
+    return pack((to_planes(np.diff(ends)), text[ends[0] : ends[-1]].to_pybytes() if text else b""))
 
 
 def _unpack_words(data: bytes) -> pa.Array:
     planes, text = unpack(data)
     offsets = np.concatenate([[0], np.cumsum(from_planes(planes))]).astype(np.int32)
-    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text.encode())])
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
 
 
 _TYPES = {"file": pa.int32(), "block": pa.int64(), "part": pa.int32(), "payload": pa.binary()}
@@ -146,17 +165,17 @@ def _cutter(pattern: str, buckets: int, bounds: np.ndarray, block_bytes: int, or
                 name.update(buffer or b"-")
         block = name.intdigest() - (1 << 63)
         words, codes, counts = cut_words(texts, pattern)
-        bucket = pd.util.hash_array(np.asarray(words.to_pandas(), dtype=object), categorize=False) % buckets
-        by_name = np.asarray(pc.sort_indices(words))
-        order = by_name[np.argsort(bucket[by_name], kind="stable")]
+        bucket = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % buckets
+        order = np.argsort(bucket, kind="stable")
         if order_only:
             place = np.empty(len(order), np.int32)
             place[order] = np.arange(len(order), dtype=np.int32)
             return _messages([(file, block, -1, pack((ids, counts, to_planes(place[codes]))))])
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        words = words.take(pa.array(order))
         return _messages(
             [
-                (file, block, int(b), _pack_words(words.take(pa.array(order[cuts[b] : cuts[b + 1]]))))
+                (file, block, int(b), _pack_words(words[cuts[b] : cuts[b + 1]]))
                 for b in np.flatnonzero(np.diff(cuts))
             ]
         )
@@ -175,8 +194,10 @@ def _cutter(pattern: str, buckets: int, bounds: np.ndarray, block_bytes: int, or
                 full = max(sizes, key=sizes.get)
                 del sizes[full]
                 yield send(full, held.pop(full))
-        for f, own in held.items():
-            yield send(f, own)
+                release_memory()
+        while held:
+            yield send(*held.popitem())
+            release_memory()
 
     return cut
 
@@ -191,6 +212,7 @@ def _word_encoder(vocabulary: RankVocabulary) -> Callable:
             for a, b in zip(cuts, cuts[1:], strict=False):
                 if b > a:
                     yield answer(batch.slice(a, b - a))
+                    release_memory()
 
     def answer(words: pa.RecordBatch) -> pa.RecordBatch:
         lists = [_unpack_words(p) for p in words.column("payload").to_pylist()]
@@ -262,6 +284,7 @@ def _collector(packed: bool) -> Callable:
             else:
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
             out.append(pa.RecordBatch.from_arrays([docs, lists], names=["doc_id", "ids"]))
+        release_memory()
         return pa.Table.from_batches(out)
 
     return collect
@@ -323,5 +346,6 @@ def decode(encoded: DataFrame, vocabulary: RankVocabulary, ids_col: str = "ids")
                 whole = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(upto[ends]), data])
                 whole = pc.if_else(pc.is_null(column), pa.scalar(None, pa.binary()), whole.cast(pa.binary()))
                 yield pa.RecordBatch.from_arrays([*part.columns, whole], names=[*part.schema.names, "decoded"])
+            release_memory()
 
     return encoded.mapInArrow(look_up, schema)

@@ -60,6 +60,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[p
             yield batch.slice(a, b - a)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses a Python worker for later tasks and stages, beside others that run then:
+    what its allocators keep would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Concatenate the runs ``values[starts[c] : starts[c] + lengths[c]]`` for every c in ``codes``."""
     n = lengths[codes].astype(np.int64)

@@ -1,6 +1,8 @@
 import os
+import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rentlens.llm import bpe, records, vocabulary
@@ -12,6 +14,10 @@ TEXTS = [
 ]
 
 
+#: Counts what is allocated through it; it must outlive all that is.
+COUNTED = pa.proxy_memory_pool(pa.default_memory_pool())
+
+
 @pytest.fixture(scope="module", params=["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"])
 def words(request):
     return vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
@@ -29,6 +35,19 @@ def test_round_trip_equals_the_library(spark, words):
     assert bpe.encode(docs.limit(0), words).collect() == []
 
 
+def test_texts_are_cut_without_copying_them():
+    texts = pa.array([" ".join(["incomprehensibilities"] * 5000)] * 50)
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(COUNTED)
+    try:
+        words, codes, counts = bpe.cut_words(texts, vocabulary.SPLIT_PATTERN)
+    finally:
+        pa.set_memory_pool(usual)
+    assert COUNTED.max_memory() < texts.nbytes
+    assert "".join(words.take(pa.array(codes)).to_pylist()) == "".join(texts.to_pylist())
+    assert counts.sum() == len(codes)
+
+
 def test_checks_are_crc32c():
     def crc(data):
         c = 0xFFFFFFFF
