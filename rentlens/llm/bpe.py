@@ -16,6 +16,7 @@ no key is hot. A task holds one block, or the words of as many blocks as
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -202,6 +203,12 @@ def _cutter(pattern: str, buckets: int, bounds: np.ndarray, block_bytes: int, or
     return cut
 
 
+@functools.lru_cache(maxsize=1)
+def _built(kind: type[RankVocabulary], data: bytes, pattern: str) -> RankVocabulary:
+    """One vocabulary for all tasks of a worker: building it takes as long as encoding many words."""
+    return kind(data, pattern)
+
+
 def _word_encoder(vocabulary: RankVocabulary) -> Callable:
     """Encode each distinct word of many blocks once and answer every block that holds it."""
 
@@ -217,7 +224,8 @@ def _word_encoder(vocabulary: RankVocabulary) -> Callable:
     def answer(words: pa.RecordBatch) -> pa.RecordBatch:
         lists = [_unpack_words(p) for p in words.column("payload").to_pylist()]
         coded = pa.concat_arrays(lists).dictionary_encode()
-        ids, counts = encode_words(vocabulary, coded.dictionary)
+        own = _built(type(vocabulary), vocabulary.data, vocabulary.pattern)
+        ids, counts = encode_words(own, coded.dictionary)
         starts = np.cumsum(counts) - counts
         codes = np.split(coded.indices.to_numpy(), np.cumsum([len(x) for x in lists])[:-1])
         answers = [pack((to_planes(ragged_take(ids, starts, counts, c)), to_planes(counts[c]))) for c in codes]

@@ -48,6 +48,14 @@ def test_texts_are_cut_without_copying_them():
     assert counts.sum() == len(codes)
 
 
+def test_tasks_of_a_worker_share_one_vocabulary(words):
+    message = bpe._messages([(0, 1, 2, bpe._pack_words(pa.array([" some", " words"])))])
+    tasks = [pickle.loads(pickle.dumps(words)) for _ in range(2)]
+    answers = [next(bpe._word_encoder(own)(iter([message]))) for own in tasks]
+    assert answers[0] == answers[1]
+    assert all(vars(own).keys() == {"data", "pattern"} for own in tasks)
+
+
 def test_checks_are_crc32c():
     def crc(data):
         c = 0xFFFFFFFF
