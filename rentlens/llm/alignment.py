@@ -27,7 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.bpe import cut_words, encode_words
-from rentlens.llm.common import from_planes, id_and_text, pack, ragged_take, stored, text_slices, to_planes, unpack
+from rentlens.llm.common import (
+    from_planes,
+    id_and_text,
+    pack,
+    ragged_take,
+    release_memory,
+    stored,
+    text_slices,
+    to_planes,
+    unpack,
+)
 from rentlens.llm.vocabulary import PieceVocabulary, RankVocabulary
 
 #: Bytes of text in a block of documents.
@@ -71,9 +81,9 @@ def encode_both(texts: pa.Array, a: RankVocabulary, b: PieceVocabulary) -> tuple
     return left.keep(true), right.keep(true)
 
 
-def _shared_ends(left: Side, right: Side, a: RankVocabulary, b: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
+def _shared_ends(left: Side, right: Side, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the tokens on either side that end where one of the other side does."""
-    ends_a, ends_b = np.cumsum(a.token_sizes[left.ids]), np.cumsum(b.token_sizes[right.ids])
+    ends_a, ends_b = np.cumsum(sizes_a[left.ids]), np.cumsum(sizes_b[right.ids])
     seen = np.zeros((int(ends_a[-1]) if len(ends_a) else 0) + 1, np.int8)
     seen[ends_a] += 1
     seen[ends_b] += 1
@@ -91,7 +101,7 @@ def cut_windows(left: Side, right: Side, a: RankVocabulary, b: PieceVocabulary)
     Returns the windows of either side and how many each text has. Every text begins with
     a space, so a window never reaches into the next one.
     """
-    at_a, at_b = _shared_ends(left, right, a, b)
+    at_a, at_b = _shared_ends(left, right, a.token_sizes, b.token_sizes)
     next_a = np.append(a.leading_space[left.ids], True)[at_a + 1]
     next_b = np.append(b.leading_space[right.ids], True)[at_b + 1]
     anchor = next_a & next_b
@@ -138,9 +148,12 @@ def _lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
 
 
-def align_windows(left: Side, right: Side, a: RankVocabulary, b: PieceVocabulary) -> Aligned:
-    """Cut windows into groups at all shared ends and link the tokens of each group."""
-    at_a, at_b = _shared_ends(left, right, a, b)
+def align_windows(left: Side, right: Side, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Aligned:
+    """Cut windows into groups at all shared ends and link the tokens of each group.
+
+    ``sizes_a`` and ``sizes_b`` hold how many bytes each id of either side stands for.
+    """
+    at_a, at_b = _shared_ends(left, right, sizes_a, sizes_b)
     n_a, n_b = _runs(at_a), _runs(at_b)
     n_groups = np.diff(np.searchsorted(at_a, np.cumsum(left.counts)), prepend=0)
     shown = [
@@ -175,7 +188,7 @@ def _tokenizer(a: RankVocabulary, b: PieceVocabulary, block_bytes: int):
             n_a, n_b = (s.counts for s in sides)
             *windows, per_text = cut_windows(*sides, a, b)
             left, right, codes = distinct_windows(*windows)
-            aligned = align_windows(left, right, a, b)
+            aligned = align_windows(left, right, a.token_sizes, b.token_sizes)
             # Each distinct window once per document, then each of its pairs once.
             doc = np.repeat(np.arange(len(per_text)), per_text)
             once = np.unique(doc * max(len(left.counts), 1) + codes)
@@ -194,6 +207,7 @@ def _tokenizer(a: RankVocabulary, b: PieceVocabulary, block_bytes: int):
                 pa.array([payload], pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["block", "a", "b", "docs", "payload"])
+            release_memory()
 
     return run
 
@@ -203,14 +217,15 @@ _RESULT = (
 )
 
 
-def _finisher(a: RankVocabulary, b: PieceVocabulary):
+def _finisher(sizes_a: np.ndarray, sizes_b: np.ndarray):
     """Put a block's windows and the corpus-wide counts of its pairs together."""
 
     def run(block: pa.Table, counts: pa.Table) -> pa.Table:
+        release_memory()  # of the block before
         doc_ids, *numbers = unpack(block["payload"][0].as_py())
         n_a, n_b, per_text, codes, *windows = map(from_planes, numbers)
         left, right = Side(*windows[:2]), Side(*windows[2:])
-        aligned = align_windows(left, right, a, b)
+        aligned = align_windows(left, right, sizes_a, sizes_b)
         key = counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy()
         order = np.argsort(key)
         at = order[np.searchsorted(key[order], aligned.pairs)] if len(key) else np.zeros(0, np.int64)
@@ -252,4 +267,4 @@ def align(
     counts = counts.join(highest, "a").select("a", "b", "n", (F.col("n") == F.col("highest")).cast("long").alias("best"))
     back = held.join(counts, ["a", "b"]).select(F.col("block").alias("holder"), "a", "b", "n", "best")
     states = blocks.select("block", "payload").groupBy("block")
-    return states.cogroup(back.groupBy("holder")).applyInArrow(_finisher(a, b), _RESULT)
+    return states.cogroup(back.groupBy("holder")).applyInArrow(_finisher(a.token_sizes, b.token_sizes), _RESULT)

@@ -93,3 +93,19 @@ def test_empty_table(spark, sides):
     assert found(alignment.align(spark.range(1).select(F.col("id").alias("doc_id"), F.lit("").alias("text")), *sides)) == [
         (0, 0, 0, 0, 0, 0, 0, "")
     ]
+
+
+def test_only_the_encoding_step_holds_the_vocabularies(spark, sides, monkeypatch):
+    sent, state, stored = [], vocabulary.RankVocabulary.__getstate__, alignment.stored
+
+    def encoded(df, name):
+        blocks = stored(df, name)
+        assert sent
+        sent.clear()
+        return blocks
+
+    monkeypatch.setattr(vocabulary.RankVocabulary, "__getstate__", lambda self: sent.append(self) or state(self))
+    monkeypatch.setattr(alignment, "stored", encoded)
+    found = alignment.align(spark.createDataFrame([(1, "some words")], "doc_id long, text string"), *sides)
+    assert [r["doc_id"] for r in found.collect()] == [1]
+    assert not sent
