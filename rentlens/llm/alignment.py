@@ -5,13 +5,12 @@ text can be cut; tokens between two such cuts form a group, whose tokens of eith
 stand for the same bytes. How often a token id of one side shares a group with an id of the
 other, over the whole corpus, shows which ids correspond.
 
-1. A task cuts the id sequences of its documents into windows at shared ends before tokens
-   that begin with a space on both sides, which is at nearly every word. Equal windows (the
-   same ids on both sides) align alike, so each distinct one is aligned once per block of
-   documents.
+1. A task cuts the texts of a block of documents into words, before spaces that no token of
+   either side reaches across. Equal words have equal tokens and align alike: a task encodes
+   each once, as far as it can remember them, and aligns it once per block.
 2. Blocks report in how many of their documents each pair of ids is linked; Spark adds up
    the pairs, a row each, and sends the totals back to the blocks that hold them.
-3. Each block works out its documents' results from its windows and these totals.
+3. Each block works out its documents' results from its words and these totals.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.bpe import cut_words, encode_words
+from rentlens.llm.bpe import encode_words
 from rentlens.llm.common import (
     from_planes,
     id_and_text,
@@ -42,43 +41,120 @@ from rentlens.llm.vocabulary import PieceVocabulary, RankVocabulary
 
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 3 << 20
+#: Bytes of words whose tokens a task remembers.
+KNOWN_BYTES = 4 << 20
+#: White space as the numbers that its UTF-8 bytes form.
+_WHITE = np.array([int.from_bytes(c.encode()) for c in map(chr, range(0x3001)) if c.isspace()])
 
 
 @dataclass
 class Side:
-    """Token ids of one tokenizer: those of several texts or windows, one after the other."""
+    """Token ids of one tokenizer: those of several words, one after the other."""
 
     ids: np.ndarray
     counts: np.ndarray
 
     def keep(self, some: np.ndarray) -> Side:
-        """Leave the texts outside the mask ``some`` without tokens."""
+        """Leave the words outside the mask ``some`` without tokens."""
         return Side(self.ids[np.repeat(some, self.counts)], np.where(some, self.counts, 0))
 
     def joined(self, table: pa.Array) -> pa.Array:
-        """The token bytes of each text, joined."""
+        """The token bytes of each word, joined."""
         found = table.take(pa.array(self.ids))
         upto = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.binary_length(found), 0), dtype=np.int64))])
         at = upto[np.concatenate([[0], np.cumsum(self.counts)])]
         data = found.buffers()[2] or pa.py_buffer(b"")
         return pa.Array.from_buffers(pa.large_binary(), len(self.counts), [None, pa.py_buffer(at), data])
 
+    def take(self, at: np.ndarray) -> Side:
+        """The words at the places ``at``."""
+        return Side(ragged_take(self.ids, np.cumsum(self.counts) - self.counts, self.counts, at), self.counts[at])
 
-def encode_both(texts: pa.Array, a: RankVocabulary, b: PieceVocabulary) -> tuple[Side, Side]:
-    """Encode whole texts on both sides, ``a`` with a space put before them, as ``b`` does itself.
+    def __add__(self, other: Side) -> Side:
+        return Side(np.concatenate([self.ids, other.ids]), np.concatenate([self.counts, other.counts]))
 
-    A text that is empty, or that the tokens of either side don't spell byte for byte, gets none.
+
+def cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts, which begin with a space, before each space that follows anything but white space.
+
+    Returns the distinct words, the code of every word in text order, and how many words each
+    text has. A run of white space is never cut, except before a space that opens it.
+    """
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    flat = np.frombuffer(data or b"", np.uint8)
+    at = np.flatnonzero(flat[ends[0] : ends[-1]] == ord(" ")).astype(np.int32) + ends[0]
+    before = np.zeros(len(at), np.int32)
+    cut = np.ones(len(at), bool)
+    for size in (1, 2, 3):
+        before |= flat[np.maximum(at - size, 0)].astype(np.int32) << 8 * (size - 1)
+        cut &= ~np.isin(before, _WHITE)
+    # A last space stays with its word: alone, with its leading space taken off, it would be no text.
+    final = np.searchsorted(at, ends[1:]) - 1
+    cut[final[at[final] + 1 == ends[1:]]] = False
+    cut[np.searchsorted(at, ends[:-1])] = True
+    starts = np.append(at[cut], ends[-1])
+    words = pa.Array.from_buffers(pa.string(), len(starts) - 1, [None, pa.py_buffer(starts), data]).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), np.diff(np.searchsorted(starts, ends))
+
+
+class WordTokens:
+    """Tokens of words on both sides; words met before are not encoded again.
+
+    Once the words take more than ``known_bytes``, all are forgotten.
+    """
+
+    def __init__(self, a: RankVocabulary, b: PieceVocabulary, known_bytes: int = KNOWN_BYTES) -> None:
+        self.a, self.b, self.known_bytes = a, b, known_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.left = self.right = Side(np.zeros(0, np.int32), np.zeros(0, np.int32))
+
+    def _encode(self, words: pa.Array) -> tuple[Side, Side]:
+        found = encode_words(self.a, words), self.b.encode_all(pc.utf8_slice_codeunits(words, 1))
+        left, right = (Side(ids.astype(np.int32), counts.astype(np.int32)) for ids, counts in found)
+        whole = words.cast(pa.large_binary())
+        true = pc.and_(*(pc.equal(s.joined(v.token_bytes), whole) for s, v in ((left, self.a), (right, self.b))))
+        return left.keep(np.asarray(true)), right.keep(np.asarray(true))
+
+    def of(self, words: pa.Array) -> tuple[Side, Side]:
+        """The tokens of distinct ``words``, each with a space in front, which the right side adds itself.
+
+        A word that the tokens of either side don't spell byte for byte has none.
+        """
+        at = pc.index_in(words, self.words)
+        new = np.asarray(pc.is_null(at))
+        at = np.asarray(pc.fill_null(at, 0)).copy()
+        at[new] = len(self.words) + np.arange(np.count_nonzero(new))
+        unknown = words.filter(pa.array(new))
+        left, right = self._encode(unknown)
+        self.words = pa.concat_arrays([self.words, unknown])
+        self.left, self.right = self.left + left, self.right + right
+        found = self.left.take(at), self.right.take(at)
+        if self.words.nbytes > self.known_bytes:
+            self._forget()
+        return found
+
+
+def encode_both(texts: pa.Array, tokens: WordTokens) -> tuple[Side, Side, np.ndarray, np.ndarray]:
+    """Tokens of the distinct words of whole texts, the code of every word, and how many each text has.
+
+    A text that is empty, or that the tokens of either side don't spell exactly, has no words.
     """
     spaced = pc.binary_join_element_wise(pa.scalar(" "), texts, "")
-    words, codes, n_words = cut_words(spaced, a.pattern)
-    ids, sizes = encode_words(a, words)
-    upto = np.concatenate([[0], np.cumsum(sizes[codes])])
-    left = Side(ragged_take(ids, np.cumsum(sizes) - sizes, sizes, codes), np.diff(upto[np.concatenate([[0], np.cumsum(n_words)])]))
-    right = Side(*b.encode_all(texts.to_pylist()))
-    whole = spaced.cast(pa.large_binary())
-    true = pc.and_(pc.equal(left.joined(a.token_bytes), whole), pc.equal(right.joined(b.token_bytes), whole))
-    true = np.asarray(pc.and_(true, pc.greater(pc.binary_length(texts), 0)))
-    return left.keep(true), right.keep(true)
+    if tokens.b.within_words:
+        words, codes, per_text = cut_at_words(spaced)
+    else:
+        coded = spaced.dictionary_encode()
+        words, codes, per_text = coded.dictionary, coded.indices.to_numpy(), np.ones(len(texts), np.int64)
+    left, right = tokens.of(words)
+    true = _segment_sums(left.counts[codes] == 0, per_text) == 0
+    true &= np.asarray(pc.greater(pc.binary_length(texts), 0))
+    codes = codes[np.repeat(true, per_text)]
+    used = np.bincount(codes, minlength=len(words)) > 0
+    return left.keep(used), right.keep(used), codes, np.where(true, per_text, 0)
 
 
 def _shared_ends(left: Side, right: Side, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,51 +171,13 @@ def _runs(last: np.ndarray) -> np.ndarray:
     return np.diff(last, prepend=-1)
 
 
-def cut_windows(left: Side, right: Side, a: RankVocabulary, b: PieceVocabulary) -> tuple[Side, Side, np.ndarray]:
-    """Cut both sequences at shared ends before tokens with a leading space.
-
-    Returns the windows of either side and how many each text has. Every text begins with
-    a space, so a window never reaches into the next one.
-    """
-    at_a, at_b = _shared_ends(left, right, a.token_sizes, b.token_sizes)
-    next_a = np.append(a.leading_space[left.ids], True)[at_a + 1]
-    next_b = np.append(b.leading_space[right.ids], True)[at_b + 1]
-    anchor = next_a & next_b
-    last = at_a[anchor]
-    per_text = np.diff(np.searchsorted(last, np.cumsum(left.counts)), prepend=0)
-    return Side(left.ids, _runs(last)), Side(right.ids, _runs(at_b[anchor])), per_text
-
-
-def distinct_windows(left: Side, right: Side) -> tuple[Side, Side, np.ndarray]:
-    """The distinct windows, known by their ids on both sides, and the code of every window."""
-    n = len(left.counts)
-    sizes = 1 + left.counts + right.counts
-    start = np.cumsum(sizes) - sizes
-    flat = np.empty(int(sizes.sum()), np.int32)
-    flat[start] = left.counts
-    for side, at in ((left, start + 1), (right, start + 1 + left.counts)):
-        flat[np.arange(len(side.ids)) + np.repeat(at - (np.cumsum(side.counts) - side.counts), side.counts)] = side.ids
-    offsets = np.append(start, len(flat)).astype(np.int64) * 4
-    tuples = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
-    coded = tuples.dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.int32)
-    first = np.full(len(coded.dictionary), n, np.int64)
-    np.minimum.at(first, codes, np.arange(n))
-
-    def taken(side: Side) -> Side:
-        starts = np.cumsum(side.counts) - side.counts
-        return Side(ragged_take(side.ids, starts, side.counts, first), side.counts[first])
-
-    return taken(left), taken(right), codes
-
-
 @dataclass
 class Aligned:
-    """Windows in groups: their text form, and every linked pair of ids."""
+    """Words in groups: their text form, and every linked pair of ids."""
 
     text: pa.Array
     n_groups: np.ndarray
-    #: Links of each window, and the pair ``a << 32 | b`` of every link.
+    #: Links of each word, and the pair ``a << 32 | b`` of every link.
     n_links: np.ndarray
     pairs: np.ndarray
 
@@ -148,8 +186,8 @@ def _lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
 
 
-def align_windows(left: Side, right: Side, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Aligned:
-    """Cut windows into groups at all shared ends and link the tokens of each group.
+def align_words(left: Side, right: Side, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Aligned:
+    """Cut words into groups at all shared ends and link the tokens of each group.
 
     ``sizes_a`` and ``sizes_b`` hold how many bytes each id of either side stands for.
     """
@@ -175,28 +213,33 @@ def _segment_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(counts)])])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct ``values`` in order; sorting finds them much faster than the hashing of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
+
+
 _BLOCKS = "block long, a array<int>, b array<int>, docs array<long>, payload binary"
 
 
 def _tokenizer(a: RankVocabulary, b: PieceVocabulary, block_bytes: int):
-    """Per block of documents: its windows, and in how many documents each pair of ids is linked."""
+    """Per block of documents: its words, and in how many documents each pair of ids is linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
+        tokens = WordTokens(a, b)
         for i, part in enumerate(text_slices(batches, block_bytes)):
-            sides = encode_both(part.column("text"), a, b)
-            n_a, n_b = (s.counts for s in sides)
-            *windows, per_text = cut_windows(*sides, a, b)
-            left, right, codes = distinct_windows(*windows)
-            aligned = align_windows(left, right, a.token_sizes, b.token_sizes)
-            # Each distinct window once per document, then each of its pairs once.
+            left, right, codes, per_text = encode_both(part.column("text"), tokens)
+            n_a, n_b = (_segment_sums(s.counts[codes], per_text) for s in (left, right))
+            aligned = align_words(left, right, a.token_sizes, b.token_sizes)
+            # Each distinct word once per document, then each of its pairs once.
             doc = np.repeat(np.arange(len(per_text)), per_text)
-            once = np.unique(doc * max(len(left.counts), 1) + codes)
+            once = _distinct(doc * max(len(left.counts), 1) + codes)
             doc, code = np.divmod(once, max(len(left.counts), 1))
             pairs, number = np.unique(aligned.pairs, return_inverse=True)
             links = aligned.n_links
             held = ragged_take(number, np.cumsum(links) - links, links, code)
-            held = np.unique(np.repeat(doc, links[code]) * max(len(pairs), 1) + held) % max(len(pairs), 1)
+            held = _distinct(np.repeat(doc, links[code]) * max(len(pairs), 1) + held) % max(len(pairs), 1)
             numbers = (n_a, n_b, per_text, codes, left.ids, left.counts, right.ids, right.counts)
             payload = pack((part.column("doc_id"), *map(to_planes, numbers)))
             columns = [
@@ -218,20 +261,20 @@ _RESULT = (
 
 
 def _finisher(sizes_a: np.ndarray, sizes_b: np.ndarray):
-    """Put a block's windows and the corpus-wide counts of its pairs together."""
+    """Put a block's words and the corpus-wide counts of its pairs together."""
 
     def run(block: pa.Table, counts: pa.Table) -> pa.Table:
         release_memory()  # of the block before
         doc_ids, *numbers = unpack(block["payload"][0].as_py())
-        n_a, n_b, per_text, codes, *windows = map(from_planes, numbers)
-        left, right = Side(*windows[:2]), Side(*windows[2:])
-        aligned = align_windows(left, right, sizes_a, sizes_b)
+        n_a, n_b, per_text, codes, *words = map(from_planes, numbers)
+        left, right = Side(*words[:2]), Side(*words[2:])
+        aligned = align_words(left, right, sizes_a, sizes_b)
         key = counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy()
         order = np.argsort(key)
         at = order[np.searchsorted(key[order], aligned.pairs)] if len(key) else np.zeros(0, np.int64)
         total, best = (counts[c].to_numpy()[at].astype(np.int64) for c in ("n", "best"))
-        per_window = [aligned.n_groups, aligned.n_links, *(_segment_sums(v, aligned.n_links) for v in (best, total))]
-        sums = [pa.array(_segment_sums(v[codes], per_text)) for v in per_window]
+        per_word = [aligned.n_groups, aligned.n_links, *(_segment_sums(v, aligned.n_links) for v in (best, total))]
+        sums = [pa.array(_segment_sums(v[codes], per_text)) for v in per_word]
         text = pc.binary_join(_lists(aligned.text.take(pa.array(codes)), per_text), ";")
         columns = [doc_ids, pa.array(n_a.astype(np.int64)), pa.array(n_b.astype(np.int64)), *sums, text]
         return pa.table(columns, names=[c.split()[0] for c in _RESULT.split(", ")])

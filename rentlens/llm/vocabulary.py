@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,11 +56,6 @@ class RankVocabulary:
     def token_sizes(self) -> np.ndarray:
         return np.asarray(pa.compute.fill_null(pa.compute.binary_length(self.token_bytes), 0), dtype=np.int64)
 
-    @cached_property
-    def leading_space(self) -> np.ndarray:
-        """Whether each id's bytes begin with a space."""
-        return np.asarray(pa.compute.fill_null(pa.compute.starts_with(self.token_bytes, b" "), False))
-
     def encode(self, text: str) -> np.ndarray:
         return np.asarray(self._encoding.encode_to_numpy(text, disallowed_special=()), dtype=np.uint32)
 
@@ -125,11 +121,19 @@ class PieceVocabulary(RankVocabulary):
     def encode(self, text: str) -> np.ndarray:
         return np.asarray(self._processor.encode(text), dtype=np.uint32)
 
-    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def within_words(self) -> bool:
+        """Whether no piece holds a space after another character: words then encode on their own."""
+        return not any(b" " in (t or b"").lstrip(b" ") for t in self.token_bytes.to_pylist())
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts``, one after the other, and how many each has."""
-        parts = [self.encode(t) for t in texts]
-        ids = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-        return ids, np.array([len(p) for p in parts], dtype=np.int64)
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(texts), 1000):
+            found = self._processor.encode(texts.slice(k, 1000).to_pylist(), num_threads=1)
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, counts[-1].sum()))
+        return np.concatenate(ids), np.concatenate(counts)
 
 
 def load(path: str) -> RankVocabulary:

@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,39 @@ def test_empty_table(spark, sides):
     ]
 
 
+def test_each_word_is_encoded_once(sides, monkeypatch):
+    seen, encode_all = [], vocabulary.PieceVocabulary.encode_all
+
+    def counted(self, texts):
+        seen.extend(texts.to_pylist())
+        return encode_all(self, texts)
+
+    monkeypatch.setattr(vocabulary.PieceVocabulary, "encode_all", counted)
+    tokens = alignment.WordTokens(*sides)
+    for block in (["the cat and the dog", "the dog"], ["a dog and the cat"]):
+        alignment.encode_both(pa.array(block), tokens)
+    assert sorted(seen) == ["a", "and", "cat", "dog", "the"]
+
+
+def test_cut_and_whole_texts_have_the_same_tokens(sides, monkeypatch):
+    texts = pa.array([t or "" for t in ODD] + ["ends in a space ", " ", "à\u3000 la\u00a0 fin\n ", "x\n\n  y  z\t "])
+
+    def encoded(known_bytes):
+        tokens = alignment.WordTokens(*sides, known_bytes)
+        out = []
+        for text in texts:
+            *both, codes, _ = alignment.encode_both(pa.array([text]), tokens)
+            out.append([side.take(codes).ids.tolist() for side in both])
+        return out
+
+    cut = encoded(1 << 20)
+    assert encoded(0) == cut
+    # As for a model whose pieces reach across spaces.
+    monkeypatch.setattr(vocabulary.PieceVocabulary, "within_words", False)
+    monkeypatch.delitem(sides[1].__dict__, "within_words", raising=False)
+    assert encoded(1 << 20) == cut
+
+
 def test_only_the_encoding_step_holds_the_vocabularies(spark, sides, monkeypatch):
     sent, state, stored = [], vocabulary.RankVocabulary.__getstate__, alignment.stored
 
